@@ -1,11 +1,14 @@
 """Global ordering of the backlog without a single-partition window.
 
 ``global_positions`` numbers rows 1..N in a total order. It range-partitions on the whole
-sort key (plus a content hash, so only identical rows tie), numbers rows inside each
-range partition, and adds the row count of all earlier partitions. The per-partition counts
-form a table with one row per partition, which is what gets broadcast. Both branches read
-one range exchange inside one plan, so they see the same partition bounds; positions do not
-depend on the bounds anyway, only on the sort key.
+sort key (plus a content hash, so only identical rows tie), sorts inside each range
+partition and numbers rows there, then adds the row count of all earlier partitions. The
+per-partition counts form a table with one row per partition, which is what gets broadcast.
+
+Range bounds are sampled, so two executions of the same range exchange may cut the data
+differently. The locally numbered rows are therefore written once with a reliable
+``checkpoint`` (to the session's checkpoint folder) before the offsets are computed, so
+counts and numbers always come from the same cut, also when executors are lost.
 """
 
 from __future__ import annotations
@@ -46,18 +49,23 @@ def global_positions(df: DataFrame, order: Sequence[Column], out_col: str,
     row's index within its partition.
     """
     n = _partition_count(df, num_partitions)
-    tie = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).alias("_tie")
+    tie = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
     keys = [*order, F.col("_tie").asc()]
-    ranged = df.withColumn("_tie", tie).repartitionByRange(n, *keys).sortWithinPartitions(*keys)
-    ranged = ranged.withColumn("_pid", F.spark_partition_id())
+    ranged = (
+        df.withColumn("_tie", tie)
+        .withColumn("_w", F.lit(1).cast("long") if weight is None else weight.cast("long"))
+        .repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_pid", F.spark_partition_id())
+    )
     if weight is None:
-        ranged = ranged.withColumns({
-            "_w": F.lit(1).cast("long"),
-            "_local": F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33) + F.lit(1),
-        })
+        ranged = ranged.withColumn(
+            "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33) + F.lit(1))
+        ranged = require_checkpoint_dir(ranged).checkpoint(eager=True)
     else:
+        ranged = require_checkpoint_dir(ranged).checkpoint(eager=True)
         local = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranged = ranged.withColumn("_w", weight.cast("long")).withColumn("_local", F.sum("_w").over(local))
+        ranged = ranged.withColumn("_local", F.sum("_w").over(local))
     sizes = ranged.groupBy("_pid").agg(F.sum("_w").alias("_n"))
     offsets = sizes.select(
         "_pid",
@@ -72,6 +80,15 @@ def global_positions(df: DataFrame, order: Sequence[Column], out_col: str,
     )
 
 
+def require_checkpoint_dir(df: DataFrame) -> DataFrame:
+    """Fail early, with a clear message, when the session has no checkpoint folder."""
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        raise RuntimeError(
+            "no checkpoint folder: set spark.checkpoint.dir (a shared folder on a cluster) or call "
+            "SparkContext.setCheckpointDir before ranking the backlog")
+    return df
+
+
 def hearing_order(scored: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Number every scored case 1..N in recommended hearing order (``recommended_hearing_order``)."""
     return global_positions(scored, hearing_sort_keys(), "recommended_hearing_order", num_partitions)

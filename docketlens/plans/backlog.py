@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketlens.operators import queue as queue_ops
+from docketlens.operators import reports
 from docketlens.operators.merge import merge_case_sources
 from docketlens.operators.ranking import average_ranks, hearing_order, top_queue
 from docketlens.operators.scoring import (
@@ -131,3 +133,103 @@ def next_case_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged_cases(spark, tables_dir).agg(
         F.coalesce(F.max("case_id") + F.lit(1), F.lit(1)).cast("long").alias("next_case_id")
     )
+
+
+# ---- queue filters and views -------------------------------------------------------------
+
+def flagged_undertrial_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undertrials who overstay or are Critical, with their global hearing positions."""
+    return queue_ops.flagged_undertrials(ranked_cases(spark, tables_dir)).select(
+        "recommended_hearing_order", "case_id", "priority_score", "priority_bucket", "flag_reason")
+
+
+def urgent_undertrial_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undertrials in the High or Critical bucket."""
+    return queue_ops.urgent_undertrials(scored_cases(spark, tables_dir)).select(
+        "case_id", "priority_score", "priority_bucket")
+
+
+def filtered_queue(spark: SparkSession, tables_dir: str, buckets=("Critical", "High"), tracks=None,
+                   statuses=("undertrial",), sources=None) -> DataFrame:
+    """The queue filtered by bucket, track, legal status and source lists, with the match count."""
+    return queue_ops.filter_queue(ranked_cases(spark, tables_dir), buckets, tracks, statuses, sources).select(
+        "recommended_hearing_order", "case_id", "priority_bucket", "recommended_track", "legal_status",
+        "matched_count")
+
+
+def signal_filtered_queue(spark: SparkSession, tables_dir: str, flagged: bool = True, medical: bool = True,
+                          non_finite: bool = False) -> DataFrame:
+    """Flagged undertrials with a medical or disability signal."""
+    return queue_ops.filter_queue_signals(ranked_cases(spark, tables_dir), flagged, medical, non_finite).select(
+        "recommended_hearing_order", "case_id", "flag_reason", "priority_score")
+
+
+def review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reviewer's queue view."""
+    return queue_ops.queue_view(ranked_cases(spark, tables_dir), "review")
+
+
+def case_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Six readable signal/value rows per ranked case."""
+    return queue_ops.explain_cases(ranked_cases(spark, tables_dir))
+
+
+def complete_scored_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scored cases with every model input, the score and the track present."""
+    from docketlens.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
+    cols = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, "priority_score", "recommended_track"]
+    return queue_ops.complete_cases(scored_cases(spark, tables_dir), cols).select(
+        "case_id", "priority_score", "recommended_track")
+
+
+# ---- reports ----------------------------------------------------------------------------
+
+def headline_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dashboard headline numbers."""
+    return reports.headline_counts(scored_cases(spark, tables_dir))
+
+
+def critical_rate(spark: SparkSession, tables_dir: str, dimension: str = "offense_type") -> DataFrame:
+    """Critical share per class of one dimension."""
+    return reports.critical_rate(scored_cases(spark, tables_dir), dimension)
+
+
+def critical_rates_stacked(spark: SparkSession, tables_dir: str,
+                           dimensions=tuple(reports.STATUS_DIMENSIONS)) -> DataFrame:
+    """Critical rates of several dimensions in one pass, stacked."""
+    return reports.critical_rates(scored_cases(spark, tables_dir), dimensions)
+
+
+def class_distribution(spark: SparkSession, tables_dir: str, dimension: str = "case_complexity") -> DataFrame:
+    """Number and share of cases per class of one dimension."""
+    return reports.distribution(scored_cases(spark, tables_dir), dimension)
+
+
+def bucket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases per priority bucket, all four listed."""
+    return reports.bucket_counts(scored_cases(spark, tables_dir))
+
+
+def track_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cases per recommended track."""
+    return reports.track_counts(scored_cases(spark, tables_dir))
+
+
+def vulnerability_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of the three vulnerability segments."""
+    return reports.vulnerability_segments(scored_cases(spark, tables_dir))
+
+
+def bucket_mix(spark: SparkSession, tables_dir: str, dimension: str = "recommended_track") -> DataFrame:
+    """Counts by class and bucket."""
+    return reports.bucket_mix(scored_cases(spark, tables_dir), dimension)
+
+
+def status_staleness(spark: SparkSession, tables_dir: str, dimension: str = "trial_status") -> DataFrame:
+    """Average hearing gap and days pending per status class."""
+    return reports.status_staleness(scored_cases(spark, tables_dir), dimension)
+
+
+def facet_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct values offered by the queue filters."""
+    return reports.facet_values(scored_cases(spark, tables_dir))

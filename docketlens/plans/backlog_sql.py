@@ -90,12 +90,13 @@ def _bool(expr: str) -> str:
     return f"coalesce(lower({strip_sql(expr)}) IN ('1', 'true', 'yes'), false)"
 
 
-def scored_cte(source: str = "merged", threshold_source: str | None = None, name: str = "scored") -> str:
-    """Scoring rules over ``source`` (a merged-layout relation); the stale threshold comes from
-    ``threshold_source`` (default: ``source``) as the exact 0.75 quantile of its gaps."""
-    ts = threshold_source or source
+def scored_cte(source: str = "merged", threshold_sql: str | None = None, name: str = "scored") -> str:
+    """Scoring rules over ``source`` (a merged-layout relation); the stale threshold is
+    ``threshold_sql`` (a query returning one value ``t``), by default the exact 0.75 quantile
+    of ``source``'s gaps."""
+    ts = threshold_sql or f"SELECT quantile_cont(last_hearing_gap, 0.75) AS t FROM {source}"
     return f"""
-{name}_thr AS (SELECT quantile_cont(last_hearing_gap, 0.75) AS t FROM {ts}),
+{name}_thr AS ({ts}),
 {enrichment_cte(source, name + '_enr').strip()},
 {name}_f AS (
   SELECT m.*,
@@ -242,3 +243,93 @@ SELECT priority_score, count(*) AS row_count,
 FROM scored_out WHERE priority_score IS NOT NULL GROUP BY priority_score"""
 
 NEXT_CASE_ID_SQL = f"WITH {MERGED_CTE.strip()}\nSELECT coalesce(max(case_id) + 1, 1)::BIGINT AS next_case_id FROM merged"
+
+FLAGGED_UNDERTRIALS_SQL = BASE + """
+SELECT recommended_hearing_order, case_id, priority_score, priority_bucket, flag_reason FROM ranked
+WHERE undertrial_flag AND (overstay_final OR priority_bucket = 'Critical')"""
+
+URGENT_UNDERTRIALS_SQL = BASE + """
+SELECT case_id, priority_score, priority_bucket FROM scored_out
+WHERE undertrial_flag AND priority_bucket IN ('High', 'Critical')"""
+
+FILTER_QUEUE_SQL = BASE + """,
+m AS (SELECT * FROM ranked WHERE priority_bucket IN ('Critical', 'High') AND recommended_track IS NOT NULL
+      AND legal_status IN ('undertrial') AND data_source IS NOT NULL)
+SELECT recommended_hearing_order, case_id, priority_bucket, recommended_track, legal_status,
+  (SELECT count(*) FROM m) AS matched_count FROM m"""
+
+SIGNAL_FILTER_SQL = BASE + """
+SELECT recommended_hearing_order, case_id, flag_reason, priority_score FROM ranked
+WHERE undertrial_flag AND flag_reason <> 'No critical flag' AND (health_flag OR disability_flag)"""
+
+REVIEW_QUEUE_VIEW_SQL = BASE + """
+SELECT recommended_hearing_order, case_id, priority_score, priority_bucket, ipc_section, offense_type, detention_days,
+  sentence_days_final, detention_ratio_calc, medical_notes, flag_reason FROM ranked"""
+
+COMPLETE_CASES_SQL = BASE + """
+SELECT case_id, priority_score, recommended_track FROM scored_out
+WHERE detention_days IS NOT NULL AND sentence_days_final IS NOT NULL AND detention_ratio_calc IS NOT NULL
+  AND days_pending IS NOT NULL AND last_hearing_gap IS NOT NULL AND number_of_trials IS NOT NULL
+  AND no_of_adjournments IS NOT NULL AND age IS NOT NULL AND vulnerability_component IS NOT NULL
+  AND offense_type IS NOT NULL AND legal_status IS NOT NULL AND trial_status IS NOT NULL
+  AND case_complexity IS NOT NULL AND bailable IS NOT NULL AND ipc_section IS NOT NULL
+  AND priority_score IS NOT NULL AND recommended_track IS NOT NULL"""
+
+HEADLINE_COUNTS_SQL = BASE + """
+SELECT count(*) AS total_cases, count(*) FILTER (WHERE priority_bucket = 'Critical') AS critical_cases,
+  count(*) FILTER (WHERE undertrial_flag AND flag_reason <> 'No critical flag') AS flagged_undertrials,
+  count(*) FILTER (WHERE statutory_non_finite_sentence) AS non_finite_cases
+FROM scored_out"""
+
+
+def _class(col: str) -> str:
+    return f"CASE WHEN {col} IS NULL OR {col}::VARCHAR = '' THEN 'Unknown' ELSE {col}::VARCHAR END"
+
+
+def critical_rate_sql(dimensions: list[str]) -> str:
+    parts = " UNION ALL ".join(
+        f"SELECT '{d}' AS class_dimension, {_class(d)} AS class_name, priority_bucket FROM scored_out"
+        for d in dimensions)
+    return BASE + f""", s AS ({parts})
+SELECT class_dimension, class_name, count(*) AS total_cases,
+  count(*) FILTER (WHERE priority_bucket = 'Critical') AS critical_cases,
+  round_even(100.0::DOUBLE * count(*) FILTER (WHERE priority_bucket = 'Critical') / count(*) * 100.0, 0) / 100.0
+    AS critical_rate_pct
+FROM s GROUP BY ALL"""
+
+
+CRITICAL_RATE_SQL = critical_rate_sql(["offense_type"])
+
+CRITICAL_RATES_STACKED_SQL = critical_rate_sql(["legal_status", "trial_status", "statutory_bailability", "data_source"])
+
+CLASS_DISTRIBUTION_SQL = BASE + f""", c AS (
+  SELECT {_class('case_complexity')} AS class_name, count(*) AS case_count FROM scored_out GROUP BY ALL)
+SELECT class_name, case_count,
+  round_even(100.0::DOUBLE * case_count / greatest((SELECT sum(case_count) FROM c), 1) * 100.0, 0) / 100.0 AS share_pct
+FROM c"""
+
+BUCKET_COUNTS_SQL = BASE + """
+SELECT b.priority_bucket, count(s.case_id)::BIGINT AS case_count
+FROM (VALUES ('Low'), ('Medium'), ('High'), ('Critical')) b(priority_bucket)
+LEFT JOIN scored_out s ON s.priority_bucket = b.priority_bucket GROUP BY ALL"""
+
+TRACK_COUNTS_SQL = BASE + "SELECT recommended_track, count(*) AS case_count FROM scored_out GROUP BY ALL"
+
+VULNERABILITY_SEGMENTS_SQL = BASE + """
+SELECT 'Senior/Juvenile' AS segment, count(*) FILTER (WHERE age >= 60 OR age < 18) AS case_count FROM scored_out
+UNION ALL SELECT 'Female', count(*) FILTER (WHERE upper(gender) = 'F') FROM scored_out
+UNION ALL SELECT 'Medical/Disability', count(*) FILTER (WHERE health_flag OR disability_flag) FROM scored_out"""
+
+BUCKET_MIX_SQL = BASE + f"""
+SELECT {_class('recommended_track')} AS class_name, priority_bucket, count(*) AS case_count FROM scored_out GROUP BY ALL"""
+
+STATUS_STALENESS_SQL = BASE + f"""
+SELECT {_class('trial_status')} AS status_class, avg(last_hearing_gap)::DOUBLE AS avg_last_hearing_gap,
+  avg(days_pending)::DOUBLE AS avg_days_pending FROM scored_out GROUP BY ALL"""
+
+FACET_VALUES_SQL = BASE + """
+SELECT DISTINCT facet, value FROM (
+  SELECT 'priority_bucket' AS facet, priority_bucket AS value FROM scored_out
+  UNION ALL SELECT 'recommended_track', recommended_track FROM scored_out
+  UNION ALL SELECT 'legal_status', legal_status FROM scored_out
+  UNION ALL SELECT 'data_source', data_source FROM scored_out) WHERE value IS NOT NULL"""
