@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketlens.session import checkpoint_dir
+
 HEARING_ORDER_KEYS = ["priority_score", "detention_ratio_calc", "days_pending", "case_id"]
 
 
@@ -81,11 +83,8 @@ def global_positions(df: DataFrame, order: Sequence[Column], out_col: str,
 
 
 def require_checkpoint_dir(df: DataFrame) -> DataFrame:
-    """Fail early, with a clear message, when the session has no checkpoint folder."""
-    if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        raise RuntimeError(
-            "no checkpoint folder: set spark.checkpoint.dir (a shared folder on a cluster) or call "
-            "SparkContext.setCheckpointDir before ranking the backlog")
+    """Make sure the session has a checkpoint folder before a reliable checkpoint."""
+    checkpoint_dir(df.sparkSession)
     return df
 
 

@@ -12,12 +12,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketlens.session import checkpoint_dir
+
 
 def shared_output_dir(spark: SparkSession, name: str) -> str:
     """``<checkpoint folder>/tables/<name>``: a shared location for a job's written tables."""
-    base = spark.sparkContext.getCheckpointDir()
-    if base is None:
-        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
+    base = checkpoint_dir(spark)
     return f"{base.rstrip('/')}/tables/{name}"
 
 
@@ -84,9 +84,9 @@ def latest_table_version(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/version={versions[-1]}")
 
 
-def write_json_document(spark: SparkSession, document: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a one-row DataFrame serialised as a single JSON document."""
-    document.coalesce(1).write.mode("overwrite").json(path)
+def write_json_document(document: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with a one-row frame holding one JSON text column, as one text file."""
+    document.coalesce(1).write.mode("overwrite").text(path)
 
 
 def flatten_json_document(spark: SparkSession, path: str) -> DataFrame:
