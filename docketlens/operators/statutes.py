@@ -152,3 +152,22 @@ def attach_statutory_enrichment(cases: DataFrame, lookup: DataFrame | None) -> D
     """Add the three statutory columns to each case by joining on its section list."""
     enrichment = statutory_enrichment(cases, lookup)
     return cases.join(enrichment, "ipc_section", "left")
+
+
+def load_statute_lookup(spark, path: str | None) -> DataFrame | None:
+    """Read and normalise a stored lookup (CSV folder with a header, or Parquet).
+
+    ``None`` means no lookup: enrichment is off. A path that does not exist is an error, so a
+    typo never silently turns enrichment off.
+    """
+    if path is None:
+        return None
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        raise FileNotFoundError(f"statute lookup not found: {path}")
+    if path.rstrip("/").endswith(".parquet"):
+        raw = spark.read.parquet(path)
+    else:
+        raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    return normalize_statute_lookup(raw)
