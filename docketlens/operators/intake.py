@@ -39,23 +39,27 @@ def distinct_intake(intake: DataFrame) -> DataFrame:
     return intake.dropDuplicates(["intake_id"])
 
 
-def complete_intake(intake: DataFrame, backlog: DataFrame, defaults: dict[str, object] = INTAKE_DEFAULTS) -> DataFrame:
-    """Complete intake records to ``intake_id`` plus the 30-column case record.
-
-    Supplied non-NULL values win. A missing ``case_id`` becomes the backlog's next id plus the
-    0-based rank of the record's ``intake_id`` among id-less records.
-    """
-    records = distinct_intake(intake)
+def fill_intake(records: DataFrame, defaults: dict[str, object] = INTAKE_DEFAULTS) -> DataFrame:
+    """Complete each record to ``intake_id`` plus the case record; ``case_id`` is left as supplied."""
     cols: list[Column] = [F.col("intake_id")]
     for name, dtype in CASE_COLUMNS:
         if name == "case_id":
             cols.append(F.col("case_id").cast("long").alias("case_id"))
             continue
         default = F.lit(defaults[name]).cast(dtype)
-        supplied = F.col(name).cast(dtype) if name in intake.columns else None
+        supplied = F.col(name).cast(dtype) if name in records.columns else None
         cols.append((default if supplied is None else F.coalesce(supplied, default)).alias(name))
-    extra = [c for c in ("form", "submitted_at") if c in intake.columns]
-    completed = records.select(*cols, *extra)
+    extra = [c for c in ("form", "submitted_at") if c in records.columns]
+    return records.select(*cols, *extra)
+
+
+def complete_intake(intake: DataFrame, backlog: DataFrame, defaults: dict[str, object] = INTAKE_DEFAULTS) -> DataFrame:
+    """Complete intake records to ``intake_id`` plus the 30-column case record.
+
+    Supplied non-NULL values win. A missing ``case_id`` becomes the backlog's next id plus the
+    0-based rank of the record's ``intake_id`` among id-less records.
+    """
+    completed = fill_intake(distinct_intake(intake), defaults)
     missing = completed.filter(F.col("case_id").isNull())
     numbered = global_positions(missing, [F.col("intake_id").asc()], "_rank")
     assigned = numbered.crossJoin(F.broadcast(next_case_id(backlog))).withColumn(

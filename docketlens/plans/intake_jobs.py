@@ -133,3 +133,39 @@ def intake_text_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "intake_id", "case_id", F.col("ipc_section").alias("ipc_section_used"), "case_summary", "priority_score",
         "priority_bucket", "flag_reason")
+
+
+def new_case_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Intake records scored against the backlog, with both classifiers' predictions.
+
+    The classifiers are trained on the backlog only (stratified 80/20 splits, seed 42), as in
+    the batch run; candidates never train.
+    """
+    from docketlens.operators import ml
+    from docketlens.plans.model_jobs import labelled_cases, train_forests
+    forests = train_forests(labelled_cases(spark, tables_dir))
+    candidates = scored_candidates(spark, tables_dir)
+    out = ml.predict(forests["urgency"][0], candidates)
+    out = ml.predict(forests["track"][0], out)
+    return out.select("intake_id", "case_id", "priority_score", "recommended_track", "predicted_urgency",
+                      F.col("predicted_case_type").alias("predicted_track"))
+
+
+def case_stream_scoring(spark: SparkSession, tables_dir: str, source: str | None = None,
+                        output_dir: str | None = None) -> DataFrame:
+    """Score intake records as a stream against the backlog at job start; return the sink.
+
+    Runs until every available intake file has been processed. Re-running with the same
+    output folder resumes from the checkpoint, so nothing is scored twice.
+    """
+    import zlib
+
+    from docketlens.streaming.intake_stream import read_sink, start_intake_stream
+    source = source or f"{tables_dir.rstrip('/')}/case_intake.parquet"
+    folder = output_dir or shared_output_dir(spark, f"case_stream/{zlib.crc32(source.encode()):08x}")
+    backlog = merged_cases(spark, tables_dir)
+    threshold = candidate_stale_threshold(backlog).first()["stale_threshold"]
+    query = start_intake_stream(spark, source, f"{folder}/sink", f"{folder}/checkpoint",
+                                statute_lookup(spark, tables_dir), threshold)
+    query.awaitTermination()
+    return read_sink(spark, f"{folder}/sink")
