@@ -8,7 +8,7 @@ defaults would otherwise accept.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlens.functions.text import citations, strip_ws
@@ -70,8 +70,8 @@ def _last_line_starting(lines: Column, prefix: str) -> Column:
     return F.when(F.size(hits) > 0, F.element_at(hits, -1))
 
 
-def parse_summary(text: Column) -> Column:
-    """Recover ``struct<summary, sections>`` from free-form model output.
+def parse_summary_columns(df: DataFrame, text: str, out: str = "_parsed") -> DataFrame:
+    """Add ``out`` = ``struct<summary, sections>`` recovered from free-form model output in ``text``.
 
     The first JSON reading with a non-empty ``summary`` wins: the whole text as one object,
     then the span from the first '{' to the last '}'. A list of ``sections`` is kept element
@@ -79,7 +79,53 @@ def parse_summary(text: Column) -> Column:
     last line starting with 'section' gives the citations (else the whole text), and the
     part after the first ':' of the last line starting with 'summary' gives the summary
     (else the whole text).
+
+    Each intermediate value is staged as its own column, so every parse and every pattern
+    runs once per row and each projection stays small enough for whole-stage codegen.
     """
+    t = F.col("_ps_t")
+    start = F.instr(t, "{")
+    end = F.length(t) - F.instr(F.reverse(t), "}") + F.lit(1)
+    span = F.when((start > 0) & (F.instr(t, "}") > 0) & (end >= start), F.substring(t, start, end - start + 1))
+    fields = "summary: string, sections: string"
+    staged = (
+        df.withColumn("_ps_t", strip_ws(F.col(text)))
+        .withColumn("_ps_o1", strict_object(t, fields))
+        .withColumn("_ps_s1", strip_ws(F.col("_ps_o1")["summary"]))
+        .withColumn("_ps_o2", F.when(F.coalesce(F.col("_ps_s1"), F.lit("")) == "", strict_object(span, fields)))
+        .withColumn("_ps_s2", strip_ws(F.col("_ps_o2")["summary"]))
+        .withColumn("_ps_pick", F.when(F.coalesce(F.col("_ps_s1") != "", F.lit(False)), F.lit(1))
+                    .when(F.coalesce(F.col("_ps_s2") != "", F.lit(False)), F.lit(2)).otherwise(F.lit(0)))
+        .withColumns({
+            "_ps_summary": F.when(F.col("_ps_pick") == 1, F.col("_ps_s1")).when(F.col("_ps_pick") == 2, F.col("_ps_s2")),
+            "_ps_raw": F.when(F.col("_ps_pick") == 1, F.col("_ps_o1")["sections"])
+            .when(F.col("_ps_pick") == 2, F.col("_ps_o2")["sections"]),
+            "_ps_lines": F.when(F.col("_ps_pick") == 0, F.split(t, LINE_BREAK)),
+        })
+        .withColumn("_ps_list", F.when(F.ltrim(F.col("_ps_raw")).startswith("["),
+                                       F.from_json(F.col("_ps_raw"), "array<string>", STRICT_JSON)))
+        .withColumns({
+            "_ps_secline": _last_line_starting(F.col("_ps_lines"), "section"),
+            "_ps_sumline": _last_line_starting(F.col("_ps_lines"), "summary"),
+        })
+        .withColumn("_ps_after", strip_ws(F.regexp_extract(F.coalesce(F.col("_ps_sumline"), F.lit("")),
+                                                           r"^[^:]*:(.*)$", 1)))
+        .withColumn("_ps_cite_src", F.when(F.col("_ps_pick") == 0, F.coalesce(F.col("_ps_secline"), t))
+                    .when(F.col("_ps_list").isNull(), F.coalesce(F.col("_ps_raw"), F.lit(""))))
+        .withColumn("_ps_cited", F.when(F.col("_ps_cite_src").isNotNull(), citations(F.col("_ps_cite_src"))))
+    )
+    listed = F.filter(F.transform(F.col("_ps_list"), lambda x: F.upper(strip_ws(x))),
+                      lambda x: x.isNotNull() & (x != ""))
+    result = F.struct(
+        F.when(F.col("_ps_pick") > 0, F.col("_ps_summary"))
+        .when(F.col("_ps_after") != "", F.col("_ps_after")).otherwise(t).alias("summary"),
+        F.when(F.col("_ps_cite_src").isNotNull(), F.col("_ps_cited")).otherwise(listed).alias("sections"),
+    )
+    return staged.withColumn(out, result).drop(*[c for c in staged.columns if c.startswith("_ps_")])
+
+
+def parse_summary(text: Column) -> Column:
+    """Column form of ``parse_summary_columns`` for use inside larger expressions."""
     t = strip_ws(text)
     start = F.instr(t, "{")
     end = F.length(t) - F.instr(F.reverse(t), "}") + F.lit(1)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Separators of a free-form section list: whitespace, comma, semicolon, slash, pipe, plus, hyphen.
@@ -68,31 +68,51 @@ def citations(c: Column) -> Column:
     return F.array_distinct(F.transform(F.concat(code, pairs), lambda s: F.upper(s)))
 
 
-def tag_line(c: Column, tag_lists: Sequence[tuple[str, Sequence[str]]] = TAG_LISTS,
+def tag_line(lowered: Column, tag_lists: Sequence[tuple[str, Sequence[str]]] = TAG_LISTS,
              hits: int = TAG_HITS_PER_LIST) -> Column:
-    """'<list>: <term>, <term> | <list>: ...' for each term list with a substring hit, '' if none."""
-    text = F.lower(collapse_ws(F.coalesce(c, F.lit(""))))
+    """'<list>: <term>, <term> | <list>: ...' for each term list with a substring hit, '' if none.
+
+    ``lowered`` is the text already whitespace-collapsed and lower-cased (``tag_text``); pass
+    a column holding it, so the many substring tests read one prepared value.
+    """
     parts = []
     for name, terms in tag_lists:
-        found = F.slice(F.filter(F.array(*[F.lit(t) for t in terms]), lambda t: F.instr(text, t) > 0), 1, hits)
+        found = F.slice(F.array_compact(F.array(*[F.when(F.instr(lowered, t) > 0, F.lit(t)) for t in terms])), 1, hits)
         parts.append(F.when(F.size(found) > 0, F.concat(F.lit(f"{name}: "), F.array_join(found, ", "))))
     return F.concat_ws(" | ", *parts)
 
 
-def lead_sentences(c: Column, n: int = 2) -> Column:
+def tag_text(c: Column) -> Column:
+    """Text prepared for tagging: whitespace-collapsed and lower-cased, '' for NULL."""
+    return F.lower(collapse_ws(F.coalesce(c, F.lit(""))))
+
+
+def lead_sentences(collapsed: Column, n: int = 2) -> Column:
     """First ``n`` non-empty sentences of whitespace-collapsed text, joined by one space."""
-    text = collapse_ws(F.coalesce(c, F.lit("")))
-    sentences = F.filter(F.split(text, r"(?<=[.!?])\s+"), lambda s: s != "")
+    sentences = F.filter(F.split(collapsed, r"(?<=[.!?])\s+"), lambda s: s != "")
     return F.array_join(F.slice(sentences, 1, n), " ")
 
 
-def local_summary(c: Column) -> Column:
-    """Short local summary: lead sentences, then the tag line on a second line if any."""
-    text = collapse_ws(F.coalesce(c, F.lit("")))
-    tags = tag_line(c)
-    lead = lead_sentences(c)
+def local_summary(collapsed: Column, tags: Column) -> Column:
+    """Short local summary from collapsed text and its tag line: lead sentences, then the tags."""
+    lead = lead_sentences(collapsed)
     return (
-        F.when(text == "", F.lit(EMPTY_SUMMARY))
+        F.when(collapsed == "", F.lit(EMPTY_SUMMARY))
         .when(tags != "", F.concat(lead, F.lit("\n"), tags))
         .otherwise(lead)
     )
+
+
+def with_tags(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add the tag line of ``col`` as ``out``; the prepared text is staged as its own column."""
+    return df.withColumn("_tag_text", tag_text(F.col(col))).withColumn(out, tag_line(F.col("_tag_text"))) \
+        .drop("_tag_text")
+
+
+def with_local_summary(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add the short local summary of ``col`` as ``out``, staging collapsed text and tags once."""
+    staged = df.withColumn("_collapsed", collapse_ws(F.coalesce(F.col(col), F.lit(""))))
+    staged = staged.withColumn("_tag_text", F.lower(F.col("_collapsed")))
+    staged = staged.withColumn("_tags", tag_line(F.col("_tag_text")))
+    return staged.withColumn(out, local_summary(F.col("_collapsed"), F.col("_tags"))).drop(
+        "_collapsed", "_tag_text", "_tags")

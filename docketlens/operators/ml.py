@@ -314,16 +314,22 @@ def fit_cluster_scaler(df: DataFrame, features: Sequence[str] = CLUSTER_FEATURES
 
 
 def fit_kmeans(scaled: DataFrame, k: int = 4, restarts: int = 20, seed: int = SEED, max_iter: int = 300,
-               features: str = "_z", out: str = "cluster_id"):
-    """K-means with ``restarts`` seeded starts (seed, seed+1, ...); the lowest cost wins."""
-    best = None
-    for i in range(restarts):
+               features: str = "_z", out: str = "cluster_id", parallel: int = 4):
+    """K-means with ``restarts`` seeded starts (seed, seed+1, ...); the lowest cost wins.
+
+    Starts are independent Spark jobs, so up to ``parallel`` of them run at once; ties in
+    cost go to the lower seed, so the choice does not depend on completion order.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fit(i: int):
         model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol=features,
                        predictionCol=out).fit(scaled)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, model)
-    return best[1]
+        return model.summary.trainingCost, i, model
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(fit, range(restarts)))
+    return min(results, key=lambda r: (r[0], r[1]))[2]
 
 
 def fit_bisecting(scaled: DataFrame, k: int = 4, seed: int = SEED, features: str = "_z", out: str = "cluster_id"):

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketlens.functions.responses import parse_summary, unwrap_response
-from docketlens.functions.text import citations, local_summary, tag_line
+from docketlens.functions.responses import parse_summary_columns, unwrap_response
+from docketlens.functions.text import citations, with_local_summary, with_tags
 
 
 def extract_citations(df: DataFrame, col: str = "summary", out: str = "sections") -> DataFrame:
@@ -20,12 +20,15 @@ def extract_citations(df: DataFrame, col: str = "summary", out: str = "sections"
 
 def tag_case_text(df: DataFrame, col: str = "summary", out: str = "tags") -> DataFrame:
     """Add the tag line of offense, legal-status, delay and vulnerability terms in ``col``."""
-    return df.withColumn(out, tag_line(F.col(col)))
+    return with_tags(df, col, out)
 
 
 def summarize_cases(df: DataFrame, col: str = "summary", out: str = "case_summary") -> DataFrame:
-    """Add a short local summary: the first two sentences, then the tag line."""
-    return df.withColumn(out, local_summary(F.col(col)))
+    """Add a short local summary: the first two sentences, then the tag line.
+
+    The whitespace-collapsed text is staged once; the lead and the tags both read it.
+    """
+    return with_local_summary(df, col, out)
 
 
 def unwrap_model_responses(responses: DataFrame, col: str = "body", out: str = "text") -> DataFrame:
@@ -35,7 +38,7 @@ def unwrap_model_responses(responses: DataFrame, col: str = "body", out: str = "
 
 def parse_model_summaries(df: DataFrame, col: str = "text") -> DataFrame:
     """Add ``summary`` and ``sections`` recovered from model output in ``col``."""
-    return df.withColumn("_parsed", parse_summary(F.col(col))).withColumns({
+    return parse_summary_columns(df, col, "_parsed").withColumns({
         "summary": F.col("_parsed.summary"), "sections": F.col("_parsed.sections"),
     }).drop("_parsed")
 
@@ -64,15 +67,15 @@ def enrich_case_text(cases: DataFrame, responses: DataFrame) -> DataFrame:
     """
     latest = parse_model_summaries(latest_model_responses(responses)).select(
         "case_id", F.col("summary").alias("_m_summary"), F.col("sections").alias("_m_sections"))
-    joined = cases.join(latest, "case_id", "left")
+    joined = with_local_summary(cases.join(latest, "case_id", "left"), "summary", "_local_summary")
     use_model = F.coalesce(F.col("_m_summary") != "", F.lit(False))
     sections = F.when(use_model, F.col("_m_sections")).otherwise(citations(F.col("summary")))
     return joined.select(
         "*",
         F.when(use_model, F.lit("model")).otherwise(F.lit("local")).alias("source"),
-        F.when(use_model, F.col("_m_summary")).otherwise(local_summary(F.col("summary"))).alias("case_summary"),
+        F.when(use_model, F.col("_m_summary")).otherwise(F.col("_local_summary")).alias("case_summary"),
         sections.alias("sections"),
-    ).withColumn(
+    ).drop("_local_summary").withColumn(
         "ipc_section_out",
         F.when(F.size("sections") > 0, F.array_join("sections", " ")).otherwise(F.coalesce(F.col("ipc_section"), F.lit(""))),
     ).drop("_m_summary", "_m_sections")

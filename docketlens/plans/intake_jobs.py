@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlens.functions.text import citations, local_summary
+from docketlens.functions.text import citations, with_local_summary
 from docketlens.operators import intake as intake_ops
 from docketlens.operators import queue as queue_ops
 from docketlens.operators.ranking import hearing_order
@@ -125,10 +125,8 @@ def intake_text_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     backlog = merged_cases(spark, tables_dir)
     candidates = completed_intake(spark, tables_dir, backlog)
     sections = citations(F.col("summary"))
-    with_text = candidates.withColumns({
-        "ipc_section": F.when(F.size(sections) > 0, F.array_join(sections, " ")).otherwise(F.col("ipc_section")),
-        "case_summary": local_summary(F.col("summary")),
-    })
+    with_text = with_local_summary(candidates, "summary", "case_summary").withColumn(
+        "ipc_section", F.when(F.size(sections) > 0, F.array_join(sections, " ")).otherwise(F.col("ipc_section")))
     scored = score_candidates(with_text, backlog, statute_lookup(spark, tables_dir))
     return scored.select(
         "intake_id", "case_id", F.col("ipc_section").alias("ipc_section_used"), "case_summary", "priority_score",

@@ -134,13 +134,13 @@ def urgency_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def kmeans_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four k-means clusters of the scored backlog on six standardised features."""
-    _, clustered = ml.cluster_cases(scored_cases(spark, tables_dir), "kmeans", restarts=KMEANS_RESTARTS)
+    _, clustered = ml.cluster_cases(labelled_cases(spark, tables_dir), "kmeans", restarts=KMEANS_RESTARTS)
     return clustered.select("case_id", "cluster_id")
 
 
 def hierarchical_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four top-down hierarchical clusters of the scored backlog, labelled by mean score."""
-    _, clustered = ml.cluster_cases(scored_cases(spark, tables_dir), "bisecting")
+    _, clustered = ml.cluster_cases(labelled_cases(spark, tables_dir), "bisecting")
     return label_clusters(clustered).select("case_id", "cluster_id", "cluster_rank", "cluster_label")
 
 
