@@ -148,9 +148,14 @@ def statutory_enrichment(section_lists: DataFrame, lookup: DataFrame | None) ->
     )
 
 
-def attach_statutory_enrichment(cases: DataFrame, lookup: DataFrame | None) -> DataFrame:
-    """Add the three statutory columns to each case by joining on its section list."""
-    enrichment = statutory_enrichment(cases, lookup)
+def attach_statutory_enrichment(cases: DataFrame, lookup: DataFrame | None,
+                                section_lists: DataFrame | None = None) -> DataFrame:
+    """Add the three statutory columns to each case by joining on its section list.
+
+    ``section_lists`` supplies the lists to enrich (a superset of the cases' lists is fine);
+    by default the cases' own.
+    """
+    enrichment = statutory_enrichment(cases if section_lists is None else section_lists, lookup)
     return cases.join(enrichment, "ipc_section", "left")
 
 

@@ -38,8 +38,15 @@ def statute_lookup(spark: SparkSession, tables_dir: str, policy: ScoringPolicy =
 
 
 def scored_cases(spark: SparkSession, tables_dir: str, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Merged cases with every scoring-rule column."""
-    return score_cases(merged_cases(spark, tables_dir), statute_lookup(spark, tables_dir, policy), policy=policy)
+    """Merged cases with every scoring-rule column.
+
+    Section lists are enriched from the core table directly, so that branch of the plan does
+    not repeat the facet joins.
+    """
+    f = read_case_sources(spark, tables_dir)
+    merged = merge_case_sources(f["core_cases"], f["detention"], f["temporal"], f["demographics"], f["nlp_features"])
+    return score_cases(merged, statute_lookup(spark, tables_dir, policy), policy=policy,
+                       section_lists=f["core_cases"])
 
 
 def ranked_cases(spark: SparkSession, tables_dir: str, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
