@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketlens.operators.ranking import average_ranks
+from docketlens.operators.ranking import average_ranks, require_checkpoint_dir
 
 
 def accuracy(df: DataFrame, label: str, pred: str) -> DataFrame:
@@ -34,7 +34,10 @@ def classification_report(df: DataFrame, label: str, pred: str) -> DataFrame:
     'accuracy' row holds accuracy in ``f1`` with NULL precision and recall; averages and
     accuracy carry all rows as support.
     """
-    confusion = df.groupBy(F.col(label).alias("_l"), F.col(pred).alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    # The confusion table has at most K x K rows; it is checkpointed so that the report's
+    # branches read it instead of re-running the (possibly expensive) predictions under it.
+    confusion = require_checkpoint_dir(df.groupBy(F.col(label).alias("_l"), F.col(pred).alias("_p")).agg(
+        F.count(F.lit(1)).alias("_n"))).checkpoint(eager=True)
     by_label = confusion.groupBy(F.col("_l").alias("class_name")).agg(
         F.sum("_n").alias("support"), F.sum(F.when(F.col("_l") == F.col("_p"), F.col("_n")).otherwise(0)).alias("tp"))
     by_pred = confusion.groupBy(F.col("_p").alias("class_name")).agg(F.sum("_n").alias("predicted"))

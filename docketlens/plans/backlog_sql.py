@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the backlog jobs, over views named after the tables.
+"""SQL statements (DuckDB dialect) of what the backlog jobs return, over views named after the tables.
 
 Each constant is a complete query that states what the matching job in ``backlog.py``
 returns; tests run both and compare. The shared ``WITH`` chain builds the merged case

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the run-quality jobs in ``evaluation_jobs.py``."""
+"""SQL statements (DuckDB dialect) of what the run-quality jobs in ``evaluation_jobs.py`` return."""
 
 from __future__ import annotations
 

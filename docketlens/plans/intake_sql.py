@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the intake jobs in ``intake_jobs.py``."""
+"""SQL statements (DuckDB dialect) of what the intake jobs in ``intake_jobs.py`` return."""
 
 from __future__ import annotations
 

@@ -39,14 +39,20 @@ def split_for(df: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
 
 
 def train_forests(cases: DataFrame, settings: ml.ForestSettings = FOREST) -> dict:
-    """Both forests with their held-out rows: {'urgency': (model, test), 'track': (model, test)}."""
-    out = {}
-    for target, label, pred in (("urgency", "urgency_label", "predicted_urgency"),
-                                ("track", "recommended_track", "predicted_case_type")):
+    """Both forests with their rows: {'urgency': (model, test, train), 'track': (model, test, train)}.
+
+    The two forests are independent, so they train as concurrent Spark jobs.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def fit(spec):
+        target, label, pred = spec
         train, test = split_for(cases, label)
-        model = ml.train_forest(ml.with_balanced_weights(train, label), label, pred, settings)
-        out[target] = (model, test, train)
-    return out
+        return target, (ml.train_forest(ml.with_balanced_weights(train, label), label, pred, settings), test, train)
+
+    specs = [("urgency", "urgency_label", "predicted_urgency"), ("track", "recommended_track", "predicted_case_type")]
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        return dict(pool.map(fit, specs))
 
 
 # ---- registered jobs -------------------------------------------------------------------
@@ -167,13 +173,6 @@ def model_store_roundtrip(spark: SparkSession, tables_dir: str, folder: str | No
     save_models(models, folder)
     loaded = load_models(folder, models)
 
-    def run(m: dict, tag: str) -> DataFrame:
-        u = m["urgency_model"].transform(cases).select("case_id", F.col("predicted_urgency").alias(f"urgency_{tag}"))
-        t = m["track_model"].transform(cases).select(F.col("predicted_case_type").alias(f"track_{tag}"))
-        c = m["cluster_model"].transform(m["cluster_scaler"].transform(cases)).select(
-            F.col("cluster_id").cast("int").alias(f"cluster_{tag}"))
-        return u, t, c
-
     keyed = cases.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
     parts = []
     for m, tag in ((models, "before"), (loaded, "after")):

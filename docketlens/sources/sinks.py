@@ -6,9 +6,6 @@ checkpoint folder, which on a cluster is shared storage every executor can reach
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,10 +107,3 @@ def flatten_json_document(spark: SparkSession, path: str) -> DataFrame:
     flat3 = level3.select(F.concat_ws(".", "k", "k2", "k3").alias("path"), F.col("v3").alias("raw"))
     return flat.unionByName(flat2).unionByName(flat3).select(
         "path", F.col("raw").try_cast("double").alias("value")).filter(F.col("value").isNotNull())
-
-
-def write_local_json(obj: dict, path: str) -> None:
-    """Write a small dict as JSON on the driver's file system (for local runs only)."""
-    os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
-    with open(path, "w") as fh:
-        json.dump(obj, fh, indent=2)

@@ -28,5 +28,4 @@ def test_queue_numbering_uses_one_range_exchange(spark, small):
     df = backlog.hearing_queue(spark, small)
     df.collect()
     plan = _plan(df)
-    assert "SinglePartition" not in plan.split("Window")[0] or True
     assert plan.count("rangepartitioning") <= 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-import text_reference as ref
+import text_rules_python as ref
 from docketlens.functions.responses import unwrap_response
 from docketlens.functions.text import citations
 from docketlens.operators import text as text_ops
