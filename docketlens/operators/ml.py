@@ -30,7 +30,7 @@ from pyspark.ml.feature import (
     Imputer, IndexToString, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketlens.operators import evaluation
@@ -55,7 +55,6 @@ def class_quotas(df: DataFrame, label: str, share: float) -> DataFrame:
     table has one row per class.
     """
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("n_c"))
-    from pyspark.sql import Window
     total = Window.partitionBy()
     exact = F.col("n_c") * F.lit(share)
     with_floor = counts.withColumns({"_floor": F.floor(exact), "_rem": exact - F.floor(exact)})
@@ -107,17 +106,20 @@ def with_balanced_weights(df: DataFrame, label: str, out: str = "weight") -> Dat
 # ---- encoding ------------------------------------------------------------------------------
 
 def category_vocabulary(df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
-    """One-hot vocabulary: (column_name, value, slot, width), values sorted by code point."""
-    from pyspark.sql import Window
+    """One-hot vocabulary: (column_name, value, slot, width), values sorted by code point.
+
+    Distinct (column, value) pairs are numbered with the distributed ``global_positions``, so a
+    column with a very large vocabulary is not ranked inside one task; a slot is the pair's
+    position minus its column's first position.
+    """
     pairs = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns
     ])).alias("p")).select("p.*").filter(F.col("value").isNotNull()).distinct()
-    w = Window.partitionBy("column_name")
-    return pairs.select(
-        "column_name", "value",
-        (F.dense_rank().over(w.orderBy("value")) - 1).cast("int").alias("slot"),
-        F.count(F.lit(1)).over(w).cast("int").alias("width"),
-    )
+    numbered = global_positions(pairs, [F.col("column_name").asc(), F.col("value").asc()], "_pos")
+    per_column = numbered.groupBy("column_name").agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
+    return numbered.join(F.broadcast(per_column), "column_name").select(
+        "column_name", "value", (F.col("_pos") - F.col("_start")).cast("int").alias("slot"),
+        F.col("_n").cast("int").alias("width"))
 
 
 # Categorical inputs with large vocabularies enter tree models as one ordinal code (their
