@@ -89,8 +89,14 @@ def require_checkpoint_dir(df: DataFrame) -> DataFrame:
 
 
 def hearing_order(scored: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Number every scored case 1..N in recommended hearing order (``recommended_hearing_order``)."""
-    return global_positions(scored, hearing_sort_keys(), "recommended_hearing_order", num_partitions)
+    """Number every scored case 1..N in recommended hearing order (``recommended_hearing_order``).
+
+    Rows tied on the queue order (repeats of one case whose other fields disagree) are put in
+    the order of their case-record columns, so positions are fully reproducible.
+    """
+    from docketlens.schemas import CASE_COLUMN_NAMES
+    tie = [F.col(c).asc_nulls_first() for c in CASE_COLUMN_NAMES if c in scored.columns and c not in HEARING_ORDER_KEYS]
+    return global_positions(scored, [*hearing_sort_keys(), *tie], "recommended_hearing_order", num_partitions)
 
 
 def top_queue(ranked: DataFrame, k: int = 25) -> DataFrame:

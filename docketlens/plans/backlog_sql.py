@@ -177,11 +177,20 @@ def scored_cte(source: str = "merged", threshold_sql: str | None = None, name: s
 )"""
 
 
+CASE_RECORD_TIES = (
+    "summary, ipc_section, offense_type, bailable, legal_status, case_type, detention_days, expected_sentence_days, "
+    "life_sentence_flag, overstay_flag, detention_ratio, last_hearing_gap, number_of_trials, trial_status, no_of_adjournments, "
+    "age, gender, health_flag, disability_flag, vulnerability_score, summary_nlp, urgency_nlp, bail_eligibility_nlp, "
+    "case_complexity, keywords, synthetic_demo_case, data_source, medical_notes"
+)
+
+
 def ranked_cte(source: str = "scored_out", name: str = "ranked") -> str:
+    ties = ", ".join(f"{c.strip()} ASC NULLS FIRST" for c in CASE_RECORD_TIES.split(","))
     return f"""
 {name} AS (
   SELECT *, row_number() OVER (ORDER BY priority_score DESC, detention_ratio_calc DESC, days_pending DESC,
-    case_id ASC) AS recommended_hearing_order
+    case_id ASC, {ties}) AS recommended_hearing_order
   FROM {source}
 )"""
 
