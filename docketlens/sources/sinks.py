@@ -19,8 +19,10 @@ def shared_output_dir(spark: SparkSession, name: str) -> str:
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite ``path`` with ``df`` as CSV with a header; quotes and newlines are escaped."""
-    writer = df.write.mode("overwrite").option("header", True).option("escape", '"')
+    """Overwrite ``path`` with ``df`` as CSV with a header; quotes and newlines are escaped and
+    leading or trailing whitespace is kept (Spark's CSV writer trims it by default)."""
+    writer = (df.write.mode("overwrite").option("header", True).option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
