@@ -43,18 +43,29 @@ def parse_model_summaries(df: DataFrame, col: str = "text") -> DataFrame:
     }).drop("_parsed")
 
 
+def usable_model_responses(responses: DataFrame, col: str = "body", out: str = "text") -> DataFrame:
+    """Responses whose body carries text, with that text in ``out``.
+
+    Rows without text are dropped by exploding a compacted one-element array rather than by a
+    filter, which the optimizer would push below the projection and so parse every body twice.
+    """
+    return responses.withColumn(out, F.explode(F.array_compact(F.array(unwrap_response(F.col(col))))))
+
+
 def latest_model_responses(responses: DataFrame) -> DataFrame:
     """Per case, the most recent response whose body carries usable text.
 
     Latest means greatest ``received_at``, then greatest ``response_id``, so late deliveries
-    compete by time, not file position. ``max_by`` is a partial aggregation: a case with a huge
-    number of retried responses is reduced inside each task before the shuffle.
+    compete by time, not file position. Responses without text get a NULL ordering key, which
+    ``max_by`` skips, so each body is parsed once. ``max_by`` is a partial aggregation: a case
+    with a huge number of retried responses is reduced inside each task before the shuffle.
     """
-    usable = unwrap_model_responses(responses).filter(F.col("text").isNotNull())
+    unwrapped = unwrap_model_responses(responses)
+    key = F.when(F.col("text").isNotNull(), F.struct("received_at", "response_id"))
     return (
-        usable.groupBy("case_id")
-        .agg(F.max_by(F.struct("response_id", "received_at", "endpoint", "text"),
-                      F.struct("received_at", "response_id")).alias("r"))
+        unwrapped.groupBy("case_id")
+        .agg(F.max_by(F.struct("response_id", "received_at", "endpoint", "text"), key).alias("r"))
+        .filter(F.col("r").isNotNull())
         .select("case_id", "r.response_id", "r.received_at", "r.endpoint", "r.text")
     )
 

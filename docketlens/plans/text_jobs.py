@@ -32,8 +32,8 @@ def model_response_unwrap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_summary_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summary and section list recovered from each response with text."""
-    unwrapped = text_ops.unwrap_model_responses(read_table(spark, tables_dir, "model_responses"))
-    return text_ops.parse_model_summaries(unwrapped.filter(F.col("text").isNotNull())).select(
+    usable = text_ops.usable_model_responses(read_table(spark, tables_dir, "model_responses"))
+    return text_ops.parse_model_summaries(usable).select(
         "response_id", "case_id", "summary", "sections")
 
 
