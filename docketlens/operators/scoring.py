@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlens.functions.text import normalize_bool
-from docketlens.operators.statutes import attach_statutory_enrichment
+from docketlens.operators.statutes import attach_case_enrichment, attach_statutory_enrichment
 from docketlens.policy import (
     DEFAULT_POLICY, FLAG_HEALTH, FLAG_NONE, FLAG_OVERSTAY, FLAG_STALE, ScoringPolicy,
 )
@@ -171,20 +171,25 @@ def priority(cases: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFr
 
 
 def score_cases(cases: DataFrame, lookup: DataFrame | None, threshold: DataFrame | None = None,
-                policy: ScoringPolicy = DEFAULT_POLICY, section_lists: DataFrame | None = None) -> DataFrame:
+                policy: ScoringPolicy = DEFAULT_POLICY, section_lists: DataFrame | None = None,
+                enrichment: DataFrame | None = None) -> DataFrame:
     """Apply every scoring rule to merged cases.
 
     ``threshold`` is a one-row frame with ``stale_threshold``; by default it is computed from
     ``cases`` themselves. ``section_lists`` is any frame whose ``ipc_section`` values cover the
     cases' (for example the raw core table, which avoids re-running the facet joins); by
-    default the cases' own lists. Output: the case columns, then status flags, statutory
-    columns, risk factors and score columns.
+    default the cases' own lists. ``enrichment`` (from ``case_enrichment``) instead attaches
+    precomputed per-case statutory columns by case key. Output: the case columns, then status
+    flags, statutory columns, risk factors and score columns.
     """
     base_cols = cases.columns
     if threshold is None:
         threshold = stale_threshold(cases, policy.stale_quantile)
     flagged = status_flags(cases)
-    enriched = attach_statutory_enrichment(flagged, lookup, section_lists)
+    if enrichment is not None:
+        enriched = attach_case_enrichment(flagged, enrichment)
+    else:
+        enriched = attach_statutory_enrichment(flagged, lookup, section_lists)
     with_t = enriched.crossJoin(F.broadcast(threshold.select(F.col("stale_threshold").alias("_stale_t"))))
     scored = priority(risk_factors(with_t, F.col("_stale_t"), policy), policy)
     extra = [c for c in STATUS_FLAG_COLUMNS if c not in ("health_flag", "disability_flag")]

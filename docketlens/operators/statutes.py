@@ -176,3 +176,28 @@ def load_statute_lookup(spark, path: str | None) -> DataFrame | None:
     else:
         raw = spark.read.option("header", True).option("escape", '"').csv(path)
     return normalize_statute_lookup(raw)
+
+
+def case_enrichment(core: DataFrame, lookup: DataFrame | None, key: str = "case_id") -> DataFrame:
+    """Statutory columns per distinct (case, section list) of the core table.
+
+    A narrow table: it is shuffled instead of the wide case rows, and it joins back on the case
+    key, which the facet joins have already partitioned the cases by.
+    """
+    pairs = core.select(F.col(key), F.coalesce(F.col("ipc_section"), F.lit("")).alias("ipc_section")).distinct()
+    return pairs.join(statutory_enrichment(core, lookup), "ipc_section", "left")
+
+
+def attach_case_enrichment(cases: DataFrame, enrichment: DataFrame, key: str = "case_id") -> DataFrame:
+    """Add the statutory columns from ``case_enrichment`` to each case row.
+
+    The join key is the case key alone; the section-list match is a residual condition written
+    as two range comparisons (equal for the non-NULL lists on both sides), which the planner does
+    not turn into a second join key. The case rows therefore keep their ``case_id`` partitioning
+    and only the narrow enrichment table moves.
+    """
+    e = enrichment.select(F.col(key).alias("_e_key"), F.col("ipc_section").alias("_e_sec"),
+                          "statutory_max_sentence_days", "statutory_non_finite_sentence", "statutory_bailability")
+    cond = (F.col(key) == F.col("_e_key")) & (F.col("ipc_section") >= F.col("_e_sec")) \
+        & (F.col("ipc_section") <= F.col("_e_sec"))
+    return cases.join(e, cond, "left").drop("_e_key", "_e_sec")

@@ -19,7 +19,8 @@ from docketlens.operators.scoring import (
     status_flags, urgency_labels as urgency_labels_of,
 )
 from docketlens.operators.statutes import (
-    build_statute_lookup, case_sections, normalize_statute_lookup, statutory_enrichment as enrichment_of,
+    build_statute_lookup, case_enrichment, case_sections, normalize_statute_lookup,
+    statutory_enrichment as enrichment_of,
 )
 from docketlens.policy import DEFAULT_POLICY, ScoringPolicy
 from docketlens.sources.tables import read_case_sources, read_table
@@ -40,13 +41,13 @@ def statute_lookup(spark: SparkSession, tables_dir: str, policy: ScoringPolicy =
 def scored_cases(spark: SparkSession, tables_dir: str, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """Merged cases with every scoring-rule column.
 
-    Section lists are enriched from the core table directly, so that branch of the plan does
-    not repeat the facet joins.
+    Section lists are enriched from the core table directly into a narrow per-case table that
+    joins back on ``case_id``, so the wide case rows are shuffled only by the facet joins.
     """
     f = read_case_sources(spark, tables_dir)
     merged = merge_case_sources(f["core_cases"], f["detention"], f["temporal"], f["demographics"], f["nlp_features"])
-    return score_cases(merged, statute_lookup(spark, tables_dir, policy), policy=policy,
-                       section_lists=f["core_cases"])
+    enrichment = case_enrichment(f["core_cases"], statute_lookup(spark, tables_dir, policy))
+    return score_cases(merged, None, policy=policy, enrichment=enrichment)
 
 
 def ranked_cases(spark: SparkSession, tables_dir: str, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
