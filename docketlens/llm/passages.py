@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -100,7 +101,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         kept = np.cumsum(edges[:-1], dtype=np.int8) == 0
         limits = np.concatenate(([0], np.cumsum(kept)))[words.limits]
         text = text_column(words.data[kept], limits)
-        text = pa.compute.if_else(chunk.table["text"].combine_chunks().is_null(), None, text)
+        text = pc.if_else(chunk.table["text"].combine_chunks().is_null(), None, text)
         return pa.table({
             "doc_id": chunk.table["doc_id"], "text": text.cast(pa.string()), "other": chunk.table["other"],
             "n_words": np.diff(words.first), "n_removed": np.bincount(words.row[gone], minlength=rows),

@@ -5,6 +5,8 @@ A word is a run of bytes other than space and the control characters tab to carr
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 
@@ -60,22 +62,11 @@ class Words:
         #: Words before each row, and in all.
         self.first = np.searchsorted(self.start, self.limits)
         self.row = np.repeat(np.arange(len(self.limits) - 1), np.diff(self.first))
-        self.hash = self._hashes(_LOWER if lower else _BYTE)
-
-    def _hashes(self, table: np.ndarray) -> np.ndarray:
-        length = self.end - self.start
-        powers = np.cumprod(np.full(int(length.max(initial=0)) + 1, _STEP))
-        out = np.empty(len(length), np.uint64)
-        total = np.concatenate(([0], np.cumsum(length)))
-        at = 0
-        while at < len(length):
-            to = max(at + 1, int(np.searchsorted(total, total[at] + _SLICE_BYTES)) - 1)
-            sizes, first = length[at:to], total[at:to] - total[at]
-            inner = np.arange(total[to] - total[at]) - np.repeat(first, sizes)
-            values = table[self.data[np.repeat(self.start[at:to], sizes) + inner]] * powers[inner]
-            out[at:to] = np.add.reduceat(values, first)
-            at = to
-        return mix(out + length.astype(np.uint64))
+        self._bytes = _LOWER if lower else _BYTE
+
+    @cached_property
+    def hash(self) -> np.ndarray:
+        return span_hashes(self.data, self.start, self.end, self._bytes)
 
     def sequences(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Position of the first word, and hash, of every run of size words within one row."""
@@ -84,6 +75,22 @@ class Words:
         return at, hashes[at]
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, table: np.ndarray = _BYTE) -> np.ndarray:
+    """Hash of the bytes from each start to its end; no span may be empty."""
+    length = end - start
+    powers = np.cumprod(np.full(int(length.max(initial=0)) + 1, _STEP))
+    out = np.empty(len(length), np.uint64)
+    total = np.concatenate(([0], np.cumsum(length)))
+    at = 0
+    while at < len(length):
+        to = max(at + 1, int(np.searchsorted(total, total[at] + _SLICE_BYTES)) - 1)
+        sizes, first = length[at:to], total[at:to] - total[at]
+        inner = np.arange(total[to] - total[at]) - np.repeat(first, sizes)
+        out[at:to] = np.add.reduceat(table[data[np.repeat(start[at:to], sizes) + inner]] * powers[inner], first)
+        at = to
+    return mix(out + length.astype(np.uint64))
+
+
 def sequence_hashes(values: np.ndarray, size: int) -> np.ndarray:
     """Hash of each run of size consecutive values, by doubling."""
     count = len(values) - size + 1
