@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from docketlens.session import checkpoint_dir
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A path in the session's shared checkpoint folder that nothing uses yet."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """df written once as Parquet in the shared checkpoint folder, and read from there.
 
     Later steps neither repeat the work nor lose it with an executor, and Spark knows the table's size, so it decides
     by that whether a join can broadcast it. The folder is the session's; files stay until the session's owner clears it.
     """
-    path = f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = shared_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
