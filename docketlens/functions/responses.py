@@ -1,9 +1,7 @@
 """Column expressions for stored language-model responses.
 
-JSON is parsed strictly: the text is wrapped in ``[`` and ``]`` and parsed as an array with
-single quotes disallowed, and exactly one element must come out. That rejects trailing
-text, several concatenated objects and single-quoted pseudo-JSON, which Spark's lenient
-defaults would otherwise accept.
+JSON is parsed strictly: trailing text, several concatenated objects and single-quoted
+pseudo-JSON, which Spark's lenient defaults would accept, give no object.
 """
 
 from __future__ import annotations
@@ -22,11 +20,15 @@ LINE_BREAK = r"\r\n|[\n\r\u000B\u000C\u001C\u001D\u001E\u0085\u2028\u2029]"
 def strict_object(text: Column, fields: str) -> Column:
     """Parse ``text`` as exactly one JSON object with the given ``fields`` (a DDL struct body).
 
-    NULL unless the whole text is one strict JSON object. Fields declared as strings receive
-    non-string JSON values as their JSON text.
+    NULL unless the whole text is one strict JSON object. The text is read as the first element of
+    an array whose second element is a marker; text after the object would hide or move the marker.
+    A field declared as a string receives other JSON values as their JSON text; one declared as a
+    struct or array is NULL if the value has another type.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{fields}>>", STRICT_JSON)
-    return F.when(F.size(parsed) == 1, F.element_at(parsed, 1))
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"_last":true}]'))
+    parsed = F.from_json(wrapped, f"array<struct<{fields}, _last: boolean>>", STRICT_JSON)
+    whole = (F.size(parsed) == 2) & F.element_at(parsed, 2)["_last"] & F.element_at(parsed, 1)["_last"].isNull()
+    return F.when(whole & F.ltrim(strip_ws(text)).startswith("{"), F.element_at(parsed, 1))
 
 
 def _nonempty(c: Column) -> Column:
@@ -40,31 +42,15 @@ def unwrap_response(body: Column) -> Column:
     Tries the top-level ``response``, then ``message.content``, then the first choice's
     ``message.content``; the first non-empty (trimmed) value wins.
     """
-    obj = strict_object(body, "response: string, message: string, choices: string")
-    message = F.from_json(obj["message"], "struct<content: string>", STRICT_JSON)
-    first_choice = F.element_at(F.from_json(obj["choices"], "array<struct<message: string>>", STRICT_JSON), 1)
-    choice_message = F.from_json(first_choice["message"], "struct<content: string>", STRICT_JSON)
+    message = "struct<content: string>"
+    obj = strict_object(body, f"response: string, message: {message}, choices: array<struct<message: {message}>>")
     return F.coalesce(
         _nonempty(obj["response"]),
-        _nonempty(F.when(F.ltrim(obj["message"]).startswith("{"), message["content"])),
-        _nonempty(F.when(F.ltrim(first_choice["message"]).startswith("{"), choice_message["content"])),
+        _nonempty(obj["message"]["content"]),
+        _nonempty(F.try_element_at(obj["choices"], F.lit(1))["message"]["content"]),
     )
 
 
-def _list_sections(raw: Column) -> Column:
-    """Elements of a JSON list as text, trimmed and upper-cased, empties dropped, order kept."""
-    items = F.from_json(raw, "array<string>", STRICT_JSON)
-    return F.filter(F.transform(items, lambda x: F.upper(strip_ws(x))), lambda x: x.isNotNull() & (x != ""))
-
-
-def _json_candidate(obj: Column) -> tuple[Column, Column]:
-    summary = strip_ws(obj["summary"])
-    raw = obj["sections"]
-    is_list = F.ltrim(raw).startswith("[") & F.from_json(raw, "array<string>", STRICT_JSON).isNotNull()
-    sections = F.when(is_list, _list_sections(raw)).otherwise(citations(F.coalesce(raw, F.lit(""))))
-    return summary, sections
-
-
 def _last_line_starting(lines: Column, prefix: str) -> Column:
     hits = F.filter(lines, lambda l: F.lower(strip_ws(l)).startswith(prefix))
     return F.when(F.size(hits) > 0, F.element_at(hits, -1))
@@ -102,8 +88,9 @@ def parse_summary_columns(df: DataFrame, text: str, out: str = "_parsed") -> Dat
             .when(F.col("_ps_pick") == 2, F.col("_ps_o2")["sections"]),
             "_ps_lines": F.when(F.col("_ps_pick") == 0, F.split(t, LINE_BREAK)),
         })
-        .withColumn("_ps_list", F.when(F.ltrim(F.col("_ps_raw")).startswith("["),
-                                       F.from_json(F.col("_ps_raw"), "array<string>", STRICT_JSON)))
+        # Typed as a list, a string that merely looks like one stays NULL.
+        .withColumn("_ps_list", strict_object(
+            F.when(F.col("_ps_pick") == 1, t).when(F.col("_ps_pick") == 2, span), "sections: array<string>")["sections"])
         .withColumns({
             "_ps_secline": _last_line_starting(F.col("_ps_lines"), "section"),
             "_ps_sumline": _last_line_starting(F.col("_ps_lines"), "summary"),
@@ -122,25 +109,3 @@ def parse_summary_columns(df: DataFrame, text: str, out: str = "_parsed") -> Dat
         F.when(F.col("_ps_cite_src").isNotNull(), F.col("_ps_cited")).otherwise(listed).alias("sections"),
     )
     return staged.withColumn(out, result).drop(*[c for c in staged.columns if c.startswith("_ps_")])
-
-
-def parse_summary(text: Column) -> Column:
-    """Column form of ``parse_summary_columns`` for use inside larger expressions."""
-    t = strip_ws(text)
-    start = F.instr(t, "{")
-    end = F.length(t) - F.instr(F.reverse(t), "}") + F.lit(1)
-    span = F.when((start > 0) & (F.instr(t, "}") > 0) & (end >= start), F.substring(t, start, end - start + 1))
-    s1, sec1 = _json_candidate(strict_object(t, "summary: string, sections: string"))
-    s2, sec2 = _json_candidate(strict_object(span, "summary: string, sections: string"))
-    lines = F.split(t, LINE_BREAK)
-    section_line = _last_line_starting(lines, "section")
-    summary_line = _last_line_starting(lines, "summary")
-    after_colon = strip_ws(F.regexp_extract(F.coalesce(summary_line, F.lit("")), r"^[^:]*:(.*)$", 1))
-    fallback_summary = F.when(after_colon != "", after_colon).otherwise(t)
-    fallback_sections = citations(F.coalesce(section_line, t))
-    ok1 = F.coalesce(s1 != "", F.lit(False))
-    ok2 = F.coalesce(s2 != "", F.lit(False))
-    return F.struct(
-        F.when(ok1, s1).when(ok2, s2).otherwise(fallback_summary).alias("summary"),
-        F.when(ok1, sec1).when(ok2, sec2).otherwise(fallback_sections).alias("sections"),
-    )

@@ -27,7 +27,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.feature import (
-    Imputer, IndexToString, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler,
+    HashingTF, Imputer, IndexToString, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -122,46 +122,40 @@ def category_vocabulary(df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEAT
         F.col("_n").cast("int").alias("width"))
 
 
-# Categorical inputs with large vocabularies enter tree models as one ordinal code (their
-# alphabetical index) rather than one-hot: a section list has thousands of distinct values,
-# and thousands of sparse columns would crowd the useful inputs out of each tree's sampled
-# feature subset.
-ORDINAL_CATEGORICALS = ("ipc_section",)
+# Section lists grow with the backlog, so they enter as their tokens, hashed into this many 0/1 columns: no
+# vocabulary is collected, and lists that share sections look alike to the model.
+HASHED_CATEGORICALS = ("ipc_section",)
+HASHED_WIDTH = 64
 
 
 def feature_stages(numeric: Sequence[str] = NUMERIC_FEATURES, categorical: Sequence[str] = CATEGORICAL_FEATURES,
-                   output: str = "features", ordinal: Sequence[str] = ORDINAL_CATEGORICALS) -> list:
+                   output: str = "features", hashed: Sequence[str] = HASHED_CATEGORICALS) -> list:
     """Stages turning case columns into one feature vector.
 
     Numeric inputs are mean-imputed, each with a 0/1 missing indicator. Categorical inputs are
-    indexed in alphabetical order; those not in ``ordinal`` are then one-hot encoded (unseen
-    values all zeros), those in ``ordinal`` enter as their index (unseen values get the next
-    free index). Category text gets a fixed '=' prefix, which keeps the order and gives ''
-    a usable attribute name.
+    indexed in alphabetical order and one-hot encoded (unseen values all zeros), but for those
+    in ``hashed``, whose alphanumeric tokens are hashed. Category text gets a fixed '=' prefix,
+    which keeps the order and gives '' a usable attribute name.
     """
+    hot = [c for c in categorical if c not in hashed]
     cast_sql = ", ".join(
         [f"CAST(`{c}` AS DOUBLE) AS `_num_{c}`" for c in numeric]
         + [f"CAST(`{c}` IS NULL AS DOUBLE) AS `_miss_{c}`" for c in numeric]
-        + [f"concat('=', coalesce(CAST(`{c}` AS STRING), '')) AS `_cat_{c}`" for c in categorical]
+        + [f"concat('=', coalesce(CAST(`{c}` AS STRING), '')) AS `_cat_{c}`" for c in hot]
+        + [f"filter(split(upper(coalesce(`{c}`, '')), '[^0-9A-Z]+'), x -> x <> '') AS `_tok_{c}`" for c in hashed]
     )
     prep = SQLTransformer(statement=f"SELECT *, {cast_sql} FROM __THIS__")
     imputer = Imputer(strategy="mean", inputCols=[f"_num_{c}" for c in numeric],
                       outputCols=[f"_imp_{c}" for c in numeric])
-    indexer = StringIndexer(inputCols=[f"_cat_{c}" for c in categorical], outputCols=[f"_idx_{c}" for c in categorical],
+    indexer = StringIndexer(inputCols=[f"_cat_{c}" for c in hot], outputCols=[f"_idx_{c}" for c in hot],
                             handleInvalid="keep", stringOrderType="alphabetAsc")
-    hot = [c for c in categorical if c not in ordinal]
-    codes = [c for c in categorical if c in ordinal]
-    stages = [prep, imputer, indexer]
-    if codes:
-        # Arithmetic drops the nominal metadata, so trees treat the code as ordered.
-        stages.append(SQLTransformer(statement="SELECT *, " + ", ".join(
-            f"(`_idx_{c}` + 0.0) AS `_ord_{c}`" for c in codes) + " FROM __THIS__"))
-    if hot:
-        stages.append(OneHotEncoder(inputCols=[f"_idx_{c}" for c in hot], outputCols=[f"_oh_{c}" for c in hot],
-                                    dropLast=True, handleInvalid="keep"))
+    encoder = OneHotEncoder(inputCols=[f"_idx_{c}" for c in hot], outputCols=[f"_oh_{c}" for c in hot],
+                            dropLast=True, handleInvalid="keep")
+    stages = [prep, imputer, indexer, encoder]
+    stages += [HashingTF(inputCol=f"_tok_{c}", outputCol=f"_hash_{c}", numFeatures=HASHED_WIDTH, binary=True) for c in hashed]
     stages.append(VectorAssembler(
         inputCols=[f"_imp_{c}" for c in numeric] + [f"_miss_{c}" for c in numeric]
-        + [f"_oh_{c}" for c in hot] + [f"_ord_{c}" for c in codes],
+        + [f"_oh_{c}" for c in hot] + [f"_hash_{c}" for c in hashed],
         outputCol=output))
     return stages
 
@@ -171,7 +165,7 @@ def feature_stages(numeric: Sequence[str] = NUMERIC_FEATURES, categorical: Seque
 @dataclass(frozen=True)
 class ForestSettings:
     num_trees: int = 250
-    max_depth: int = 12
+    max_depth: int = 18
     max_bins: int = 32
     seed: int = SEED
 
@@ -187,7 +181,14 @@ class BoostSettings:
 
 
 def _fit_with_decoder(df: DataFrame, label: str, out: str, classifier) -> PipelineModel:
-    """Fit features, a label index, ``classifier`` and a decoder back to label text in ``out``."""
+    """Fit features, a label index, ``classifier`` and a decoder back to label text in ``out``.
+
+    Tree sampling follows the order of rows and partitions, so the inputs alone are first dealt out
+    and sorted by their content: equal rows give an equal model, however they arrive.
+    """
+    inputs = [c for c in (*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, label, "weight") if c in df.columns]
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    df = df.select(*inputs).repartition(parts, *inputs).sortWithinPartitions(*inputs)
     stages = feature_stages()
     label_indexer = StringIndexer(inputCol=label, outputCol="_label", stringOrderType="alphabetAsc")
     fitted_labels = label_indexer.fit(df)
@@ -198,7 +199,13 @@ def _fit_with_decoder(df: DataFrame, label: str, out: str, classifier) -> Pipeli
 
 def train_forest(train: DataFrame, label: str, out: str, settings: ForestSettings = ForestSettings(),
                  weight_col: str | None = "weight") -> PipelineModel:
-    """Class-balanced random forest predicting ``label`` into column ``out``."""
+    """Class-balanced random forest predicting ``label`` into column ``out``.
+
+    Weights are rounded to multiples of 1/1024: their sums are then exact in any order of addition,
+    so no split hangs on the order in which tasks finish.
+    """
+    if weight_col is not None:
+        train = train.withColumn(weight_col, F.greatest(F.round(F.col(weight_col) * 1024), F.lit(1.0)) / 1024)
     rf = RandomForestClassifier(
         featuresCol="features", labelCol="_label", predictionCol="_prediction",
         probabilityCol="_probability", rawPredictionCol="_raw", numTrees=settings.num_trees,

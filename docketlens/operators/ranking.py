@@ -18,9 +18,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketlens.schemas import CASE_COLUMN_NAMES
 from docketlens.session import checkpoint_dir
 
 HEARING_ORDER_KEYS = ["priority_score", "detention_ratio_calc", "days_pending", "case_id"]
+FREE_TEXT = ("summary", "summary_nlp", "keywords", "medical_notes")
 
 
 def hearing_sort_keys() -> list[Column]:
@@ -92,20 +94,24 @@ def hearing_order(scored: DataFrame, num_partitions: int | None = None) -> DataF
     """Number every scored case 1..N in recommended hearing order (``recommended_hearing_order``).
 
     Rows tied on the queue order (repeats of one case whose other fields disagree) are put in
-    the order of their case-record columns, so positions are fully reproducible.
+    the order of their short case-record columns. Free text is never a sort key: range bounds are
+    sampled to the driver and sent to every task.
     """
-    from docketlens.schemas import CASE_COLUMN_NAMES
-    tie = [F.col(c).asc_nulls_first() for c in CASE_COLUMN_NAMES if c in scored.columns and c not in HEARING_ORDER_KEYS]
-    return global_positions(scored, [*hearing_sort_keys(), *tie], "recommended_hearing_order", num_partitions)
+    return global_positions(scored, _queue_order(scored), "recommended_hearing_order", num_partitions)
 
 
-def top_queue(ranked: DataFrame, k: int = 25) -> DataFrame:
-    """The first ``k`` cases of the ranked queue.
+def _queue_order(scored: DataFrame) -> list[Column]:
+    others = [c for c in CASE_COLUMN_NAMES if c in scored.columns and c not in (*HEARING_ORDER_KEYS, *FREE_TEXT)]
+    return [*hearing_sort_keys(), *(F.col(c).asc_nulls_first() for c in others)]
 
-    A filter on the position column keeps this a scan with no sort; the ranked queue already
-    carries global positions.
+
+def top_queue(scored: DataFrame, k: int = 25) -> DataFrame:
+    """The first ``k`` cases in hearing order with their positions, without numbering the rest.
+
+    Every task keeps its own first ``k``; only those ``k`` rows are numbered in one place.
     """
-    return ranked.filter(F.col("recommended_hearing_order") <= k)
+    order = _queue_order(scored)
+    return scored.orderBy(*order).limit(k).withColumn("recommended_hearing_order", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
 def average_ranks(df: DataFrame, value: str, num_partitions: int | None = None) -> DataFrame:

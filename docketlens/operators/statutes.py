@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from docketlens.functions.text import normalize_bool, section_tokens, strip_ws
+from docketlens.sources.sinks import read_csv
 
 DAYS_PER_YEAR = 365
 
@@ -174,7 +175,7 @@ def load_statute_lookup(spark, path: str | None) -> DataFrame | None:
     if path.rstrip("/").endswith(".parquet"):
         raw = spark.read.parquet(path)
     else:
-        raw = spark.read.option("header", True).option("escape", '"').csv(path)
+        raw = read_csv(spark, path)
     return normalize_statute_lookup(raw)
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketlens.functions.text import normalize_bool
 from docketlens.operators import queue as queue_ops
 from docketlens.operators import reports
 from docketlens.operators.merge import merge_case_sources
@@ -70,6 +71,20 @@ def case_status_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def boolean_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of the two yes/no columns with the truth value it is read as and its row count.
+
+    Each table is counted by spelling before the two are put together.
+    """
+    sources = (("core_cases", "bailable"), ("detention", "overstay_flag"))
+    counts = [
+        read_table(spark, tables_dir, table).groupBy(F.col(column).alias("raw_value")).agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(column).alias("column_name"), "raw_value", F.coalesce(normalize_bool(F.col("raw_value")), F.lit(False)).alias("value"), "rows")
+        for table, column in sources
+    ]
+    return counts[0].unionByName(counts[1])
+
+
 def section_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upper-cased section tokens of each core case row, with their 1-based position."""
     return case_sections(read_table(spark, tables_dir, "core_cases"))
@@ -118,14 +133,13 @@ def urgency_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hearing_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every scored case numbered 1..N in recommended hearing order."""
-    return ranked_cases(spark, tables_dir).select(
-        "recommended_hearing_order", "case_id", "priority_score", "detention_ratio_calc", "days_pending"
-    )
+    keys = scored_cases(spark, tables_dir).select("case_id", "priority_score", "detention_ratio_calc", "days_pending")
+    return hearing_order(keys).select("recommended_hearing_order", *keys.columns)
 
 
 def top_cases(spark: SparkSession, tables_dir: str, k: int = 25) -> DataFrame:
     """The first ``k`` cases of the hearing queue with the columns that explain their place."""
-    return top_queue(ranked_cases(spark, tables_dir), k).select(
+    return top_queue(scored_cases(spark, tables_dir), k).select(
         "recommended_hearing_order", "case_id", "priority_score", "priority_bucket", "recommended_track",
         "ipc_section", "offense_type", "detention_ratio_calc", "flag_reason", "medical_notes",
     )

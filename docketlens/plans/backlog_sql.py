@@ -178,10 +178,10 @@ def scored_cte(source: str = "merged", threshold_sql: str | None = None, name: s
 
 
 CASE_RECORD_TIES = (
-    "summary, ipc_section, offense_type, bailable, legal_status, case_type, detention_days, expected_sentence_days, "
+    "ipc_section, offense_type, bailable, legal_status, case_type, detention_days, expected_sentence_days, "
     "life_sentence_flag, overstay_flag, detention_ratio, last_hearing_gap, number_of_trials, trial_status, no_of_adjournments, "
-    "age, gender, health_flag, disability_flag, vulnerability_score, summary_nlp, urgency_nlp, bail_eligibility_nlp, "
-    "case_complexity, keywords, synthetic_demo_case, data_source, medical_notes"
+    "age, gender, health_flag, disability_flag, vulnerability_score, urgency_nlp, bail_eligibility_nlp, "
+    "case_complexity, synthetic_demo_case, data_source"
 )
 
 

@@ -19,10 +19,7 @@ from docketlens.schemas import CATEGORICAL_FEATURES, CLUSTER_FEATURES, NUMERIC_F
 from docketlens.session import checkpoint_dir
 from docketlens.sources.sinks import shared_output_dir
 
-# Settings used by the registered jobs. The forest keeps its full size; boosting uses fewer,
-# shallower rounds than the library default so that a run finishes in minutes.
 FOREST = ml.ForestSettings()
-BOOST = ml.BoostSettings(rounds=20, max_depth=5)
 KMEANS_RESTARTS = 20
 
 
@@ -108,7 +105,7 @@ def boosted_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = cases
     for label, pred in (("urgency_label", "predicted_urgency"), ("recommended_track", "predicted_track")):
         train, _ = split_for(complete, label)
-        model = ml.train_boosted(train, label, pred, BOOST)
+        model = ml.train_boosted(train, label, pred)
         out = ml.predict(model, out)
     return out.select("case_id", "predicted_urgency", "predicted_track")
 
@@ -117,7 +114,7 @@ def cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold stratified weighted F1 of the boosted urgency model on its training split."""
     complete = complete_labelled_cases(labelled_cases(spark, tables_dir))
     train, _ = split_for(complete, "urgency_label")
-    return ml.cross_validate(train, "urgency_label", BOOST)
+    return ml.cross_validate(train, "urgency_label", ml.BoostSettings())
 
 
 def case_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:

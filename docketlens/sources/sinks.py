@@ -13,8 +13,13 @@ from docketlens.session import checkpoint_dir
 
 
 def shared_output_dir(spark: SparkSession, name: str) -> str:
-    """``<checkpoint folder>/tables/<name>``: a shared location for a job's written tables."""
-    base = checkpoint_dir(spark)
+    """``<base>/tables/<name>``: a shared location for a job's written tables.
+
+    The base is the setting ``spark.docketlens.tables.dir``; set it to keep stream progress, table
+    versions and exports from one application to the next. Unset, it is the checkpoint folder,
+    which is new for every application.
+    """
+    base = spark.conf.get("spark.docketlens.tables.dir", None) or checkpoint_dir(spark)
     return f"{base.rstrip('/')}/tables/{name}"
 
 

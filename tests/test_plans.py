@@ -1,7 +1,8 @@
-"""Plan shape: no Python in the rule plans, pruned scans, one range exchange for the queue."""
+"""Plan shape: no Python in the rule plans, pruned scans, no free text among the queue's sort keys."""
 
 from __future__ import annotations
 
+from docketlens.operators import ranking
 from docketlens.plans import backlog, text_jobs
 
 
@@ -24,8 +25,7 @@ def test_scans_read_only_needed_columns(spark, small):
     assert "ReadSchema: struct<case_id:bigint,ipc_section:string>" in text
 
 
-def test_queue_numbering_uses_one_range_exchange(spark, small):
-    df = backlog.hearing_queue(spark, small)
-    df.collect()
-    plan = _plan(df)
-    assert plan.count("rangepartitioning") <= 1
+def test_queue_is_not_sorted_by_free_text(spark, small):
+    scored = backlog.scored_cases(spark, small)
+    keys = scored.orderBy(*ranking._queue_order(scored))._jdf.queryExecution().analyzed().toString().splitlines()[0]
+    assert "priority_score" in keys and "legal_status" in keys and "summary" not in keys and "medical_notes" not in keys

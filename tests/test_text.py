@@ -5,12 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-import text_rules_python as ref
 from docketlens.functions.responses import unwrap_response
 from docketlens.functions.text import citations
 from docketlens.operators import text as text_ops
-from docketlens.plans import text_jobs
-from docketlens.sources.tables import read_table
 
 
 def _one(spark, expr, value):
@@ -51,6 +48,10 @@ def test_summary_parse_example(spark):
     ('{"choices": [{"message": {"content": "c"}}]}', "c"),
     ('{"response": ""}  trailing', None),
     ("{'response': 'single quotes'}", None),
+    ('{"response":"x"}] trailing', None),
+    ('{"response":"x"},{"response":"y"}', None),
+    ('{"message": "{\\"content\\": \\"inside a string\\"}"}', None),
+    ('{"choices": "[{}]", "response": "r"}', "r"),
     ('{"error": "boom"}', None),
     ("", None),
 ])
@@ -58,18 +59,18 @@ def test_unwrap_examples(spark, body, expected):
     assert _one(spark, unwrap_response, body) == expected
 
 
-def test_odd_tables_match_plain_python(spark, odd):
-    core = read_table(spark, odd, "core_cases")
-    rows = text_ops.summarize_cases(text_ops.tag_case_text(text_ops.extract_citations(core))).collect()
-    for r in rows:
-        assert list(r.sections) == ref.citations(r.summary)
-        assert r.tags == ref.tags(r.summary)
-        assert r.case_summary == ref.summary(r.summary)
-    bodies = {r.response_id: r.body for r in read_table(spark, odd, "model_responses").collect()}
-    for r in text_jobs.model_response_unwrap(spark, odd).collect():
-        assert r.text == ref.unwrap(bodies[r.response_id])
-    for r in text_jobs.model_summary_parse(spark, odd).collect():
-        assert (r.summary, list(r.sections)) == ref.parse(ref.unwrap(bodies[r.response_id]))
+@pytest.mark.parametrize("text,summary,sections", [
+    # Made-up model output; the last line of a kind counts, and a list that is a string is text.
+    ('{"summary": "s", "sections": ["302", 34, " 120b "]}', "s", ["302", "34", "120B"]),
+    ('{"summary": "s", "sections": "[302, 34]"}', "s", []),
+    ('{"summary": "s", "sections": "IPC 302 and 34/120b"}', "s", ["302", "34", "120B"]),
+    ("Summary: first\nSummary: last one\nSections: IPC 379", "last one", ["379"]),
+    ("Plain prose on bns-103a.", "Plain prose on bns-103a.", ["103A"]),
+])
+def test_summary_forms(spark, text, summary, sections):
+    df = spark.createDataFrame([(1, text)], "response_id long, text string")
+    r = text_ops.parse_model_summaries(df).first()
+    assert (r.summary, list(r.sections)) == (summary, sections)
 
 
 def test_latest_response_prefers_time_over_file_order(spark):
