@@ -121,7 +121,7 @@ def approximate_top_k(vectors: DataFrame, asks: Column, k: int, parts: int = 32,
     vectors = vectors.where(usable_rows).select("vec_id", "vector")
     members = stored(distinct_vectors(vectors, k + 1), "vectors")
     rows = [r[0] for r in members.select("vector", "h1", "h2").orderBy("h1", "h2").limit(sample).select("vector").collect()]
-    router = train_router(np.array(rows, float).reshape(len(rows), -1), parts, k, recall)
+    router = train_router(np.array(rows, float) if rows else np.zeros((0, 1)), parts, k, recall)
 
     def route(column: str, visits: int):
         def run(batches):
