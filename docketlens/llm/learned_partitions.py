@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from docketlens.llm.storage import stored
+from docketlens.llm.storage import bounded_sample, stored
 from docketlens.llm.vectors import distinct_vectors, in_blocks, matrix, ranked, usable
 
 
@@ -32,8 +32,8 @@ def _unit(x: np.ndarray) -> np.ndarray:
 def _nearest(queries: np.ndarray, rows: np.ndarray, k: int, own: bool) -> np.ndarray:
     """Indices of the k rows with the largest inner product; own: queries are the rows, and leave themselves out."""
     out = []
-    for at in range(0, len(queries), 1024):
-        score = queries[at:at + 1024] @ rows.T
+    for at in range(0, len(queries), 128):
+        score = queries[at:at + 128] @ rows.T
         if own:
             score[np.arange(len(score)), at + np.arange(len(score))] = -np.inf
         out.append(np.argpartition(-score, k - 1, axis=1)[:, :k])
@@ -120,8 +120,8 @@ def approximate_top_k(vectors: DataFrame, asks: Column, k: int, parts: int = 32,
     usable_rows = F.col("vec_id").isNotNull() & F.coalesce(F.exists("vector", lambda x: x != 0), F.lit(False))
     vectors = vectors.where(usable_rows).select("vec_id", "vector")
     members = stored(distinct_vectors(vectors, k + 1), "vectors")
-    rows = [r[0] for r in members.select("vector", "h1", "h2").orderBy("h1", "h2").limit(sample).select("vector").collect()]
-    router = train_router(np.array(rows, float) if rows else np.zeros((0, 1)), parts, k, recall)
+    chosen = bounded_sample(members.select("h1", "vector"), F.col("h1"), sample).toArrow()["vector"]
+    router = train_router(matrix(chosen) if len(chosen) else np.zeros((0, 1)), parts, k, recall)
 
     def route(column: str, visits: int):
         def run(batches):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from docketlens.session import checkpoint_dir
 
@@ -23,3 +23,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = shared_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def bounded_sample(df: DataFrame, by: Column, rows: int) -> DataFrame:
+    """The rows of df with the smallest values of the 64-bit hash by, rows of them at most.
+
+    Rows that can't be among them are left out first, so that tasks send few rows to be compared.
+    """
+    share = min(1.0, (1.2 * rows + 200) / max(1, df.count()))
+    return df.where(by <= F.lit(int(-(2**63) + share * (2**64 - 2**11)))).orderBy(by, *df.columns).limit(rows)

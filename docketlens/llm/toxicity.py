@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from docketlens.llm.bpe import slices
-from docketlens.llm.storage import stored
+from docketlens.llm.storage import bounded_sample, stored
 
 #: Letters of other scripts, digits and signs that stand in for Latin letters.
 LOOKALIKES = {
@@ -93,7 +93,8 @@ def train_toxicity(
     are covered by it. Its weight is the logarithm of that ratio. Rows with a null label or doc_id are left out.
     """
     spark = docs.sparkSession
-    chosen = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    chosen = labels.where("doc_id is not null and toxic is not null").select("doc_id", "toxic")
+    chosen = bounded_sample(chosen, F.xxhash64("doc_id"), rows)
     sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("int").alias("toxic")), "labelled")
     sizes = {r[0]: r[1] for r in sample.groupBy("toxic").count().collect()}
     toxic, clean = sizes.get(1, 0), sizes.get(0, 0)
