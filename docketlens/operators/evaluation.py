@@ -113,23 +113,25 @@ def rank_agreement(scored: DataFrame, reviews: DataFrame, score: str = "priority
                    review: str = "review_score") -> DataFrame:
     """Spearman correlation between case scores and review scores.
 
-    Each case contributes its largest score and its latest review. Ranks are average ranks
-    (ties share their mean rank), computed per distinct value and joined back, then
-    correlated with Pearson's formula. NULL with fewer than two pairs or a constant column.
+    Each case contributes its largest score and its latest review. Cases are counted by pair of
+    scores and the counts stored, so the cases are scored once and a score shared by many is one
+    row. Ranks are average ranks (ties share their mean rank). NULL with fewer than two pairs or a
+    constant column.
     """
     per_case = scored.groupBy("case_id").agg(F.max(score).alias("_s"))
     pairs = per_case.join(latest_reviews(reviews).select("case_id", F.col(review).alias("_r")), "case_id")
-    rs = average_ranks(pairs, "_s").select("_s", F.col("avg_rank").alias("_rs"))
-    rr = average_ranks(pairs, "_r").select("_r", F.col("avg_rank").alias("_rr"))
-    ranked = pairs.join(rs, "_s").join(rr, "_r")
+    counts = require_checkpoint_dir(pairs.groupBy("_s", "_r").agg(F.count(F.lit(1)).alias("_n"))).checkpoint(eager=True)
+    rs = average_ranks(counts, "_s", rows=F.col("_n")).select("_s", F.col("avg_rank").alias("_rs"))
+    rr = average_ranks(counts, "_r", rows=F.col("_n")).select("_r", F.col("avg_rank").alias("_rr"))
+    # The mean of average ranks is always half of the number of pairs plus one.
+    middle = counts.agg(((F.sum("_n") + 1) / 2.0).alias("_m"))
+    ranked = counts.join(rs, "_s").join(rr, "_r").crossJoin(F.broadcast(middle))
+    x, y, n = F.col("_rs") - F.col("_m"), F.col("_rr") - F.col("_m"), F.col("_n")
     return ranked.agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.covar_pop("_rs", "_rr").alias("_c"), F.stddev_pop("_rs").alias("_a"), F.stddev_pop("_rr").alias("_b"),
+        F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("pairs"),
+        F.sum(n * x * y).alias("_c"), F.sum(n * x * x).alias("_a"), F.sum(n * y * y).alias("_b"),
     ).select(
-        "pairs",
-        F.when((F.col("pairs") >= 2) & (F.col("_a") > 0) & (F.col("_b") > 0),
-               F.try_divide(F.col("_c"), F.col("_a") * F.col("_b"))).alias("spearman"),
-    )
+        "pairs", F.when((F.col("_a") > 0) & (F.col("_b") > 0), F.col("_c") / (F.sqrt("_a") * F.sqrt("_b"))).alias("spearman"))
 
 
 def prediction_distribution(df: DataFrame, columns: dict[str, str]) -> DataFrame:

@@ -114,14 +114,16 @@ def top_queue(scored: DataFrame, k: int = 25) -> DataFrame:
     return scored.orderBy(*order).limit(k).withColumn("recommended_hearing_order", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-def average_ranks(df: DataFrame, value: str, num_partitions: int | None = None) -> DataFrame:
+def average_ranks(df: DataFrame, value: str, num_partitions: int | None = None, rows: Column | None = None) -> DataFrame:
     """Ascending ranks of ``value`` with ties sharing their mean rank.
 
     One row per distinct non-NULL value: ``row_count`` and ``avg_rank`` = rows strictly below
     + (row_count + 1) / 2. Counting per value first keeps the ranking work proportional to the
-    number of distinct values, and a heavily repeated value is a single row.
+    number of distinct values, and a heavily repeated value is a single row. ``rows`` is the
+    number of rows that each row of ``df`` stands for, if it is counted already.
     """
-    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("row_count"))
+    counts = df.filter(F.col(value).isNotNull()).groupBy(value).agg(
+        F.sum(F.lit(1) if rows is None else rows).cast("long").alias("row_count"))
     ranked = global_positions(counts, [F.col(value).asc()], "_through", num_partitions, weight=F.col("row_count"))
     return ranked.select(
         value, "row_count",

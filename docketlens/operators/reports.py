@@ -9,23 +9,21 @@ whole table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketlens.policy import FLAG_NONE
+from docketlens.operators.scoring import priority_bucket, priority_score, vulnerability_component
+from docketlens.policy import DEFAULT_POLICY, FLAG_NONE, ScoringPolicy
 from docketlens.schemas import BUCKETS
 
 UNKNOWN_CLASS = "Unknown"
 
 # Dimension presets of the reporting pages.
-METRIC_DIMENSIONS = [
-    "predicted_urgency", "predicted_case_type", "recommended_track", "legal_status", "offense_type",
-    "statutory_bailability", "trial_status", "case_complexity",
-]
 CLASS_DIMENSIONS = [
-    "predicted_urgency", "predicted_case_type", "recommended_track", "offense_type", "case_complexity",
-    "cluster_label",
+    "priority_bucket", "recommended_track", "offense_type", "case_complexity", "legal_status", "trial_status",
+    "statutory_bailability", "data_source",
 ]
 STATUS_DIMENSIONS = ["legal_status", "trial_status", "statutory_bailability", "data_source"]
 
@@ -81,6 +79,48 @@ def critical_rate(scored: DataFrame, dimension: str) -> DataFrame:
     return critical_rates(scored, [dimension])
 
 
+def ordered_reports(scored: DataFrame, dimensions: Sequence[str] = CLASS_DIMENSIONS) -> DataFrame:
+    """Counts, Critical rate and share of every class, with its place by Critical cases and by size.
+
+    All dimensions are counted in one pass; places are given on the counted classes, of which there are few.
+    The four priority buckets are always listed; an empty one has no rate. Ties go by class name.
+    """
+    buckets = scored.sparkSession.createDataFrame(
+        [("priority_bucket", b, 0, 0) for b in BUCKETS if "priority_bucket" in dimensions],
+        "class_dimension string, class_name string, total_cases bigint, critical_cases bigint")
+    counts = critical_rates(scored, dimensions).drop("critical_rate_pct").unionByName(buckets).groupBy(
+        "class_dimension", "class_name").agg(F.sum("total_cases").alias("total_cases"), F.sum("critical_cases").alias("critical_cases"))
+    within = Window.partitionBy("class_dimension")
+    total, critical, name = F.col("total_cases").desc(), F.col("critical_cases").desc(), F.col("class_name").asc()
+    percent = F.lit(100.0) * F.col("critical_cases") / F.nullif(F.col("total_cases"), F.lit(0))
+    share = F.lit(100.0) * F.col("total_cases") / F.greatest(F.sum("total_cases").over(within), F.lit(1))
+    return counts.withColumns({
+        "critical_rate_pct": round_half_even(percent),
+        "share_pct": round_half_even(share),
+        "critical_position": F.row_number().over(within.orderBy(critical, total, name)).cast("long"),
+        "size_position": F.row_number().over(within.orderBy(total, name)).cast("long"),
+    })
+
+
+def weight_sensitivity(scored: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
+    """How scores and buckets shift when one demographic weight of the rules is set to 0.
+
+    One row per scenario and pair of buckets before and after: cases, those whose score changes, and the mean change.
+    Every case is scored under all scenarios in the same pass.
+    """
+    scenarios = {
+        "no_age": replace(policy, age_weight=0.0), "no_gender": replace(policy, gender_weight=0.0),
+        "no_health": replace(policy, health_weight=0.0), "no_vulnerability": replace(policy, vulnerability_points=0.0),
+    }
+    scores = F.array(*[F.struct(F.lit(name).alias("scenario"), priority_score(vulnerability_component(p), p).alias("score"))
+                       for name, p in scenarios.items()])
+    rescored = scored.select("priority_score", F.col("priority_bucket").alias("from_bucket"), F.explode(scores).alias("s"))
+    change = F.col("s.score") - F.col("priority_score")
+    return rescored.groupBy(
+        F.col("s.scenario").alias("scenario"), "from_bucket", priority_bucket(F.col("s.score"), policy).alias("to_bucket"),
+    ).agg(F.count(F.lit(1)).alias("cases"), F.count_if(change != 0).alias("changed_cases"), F.avg(change).alias("mean_change"))
+
+
 def distribution(scored: DataFrame, dimension: str) -> DataFrame:
     """Number and share (percent of all rows) of cases per class of one dimension."""
     if dimension not in scored.columns:

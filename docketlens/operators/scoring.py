@@ -78,6 +78,37 @@ def _b(c: Column) -> Column:
     return c.cast("double")
 
 
+def vulnerability_component(policy: ScoringPolicy = DEFAULT_POLICY) -> Column:
+    """Weighted sum of the age, gender and health signals, but at least the supplied vulnerability score."""
+    supplied = F.col("vulnerability_score")
+    return F.greatest(
+        F.lit(policy.age_weight) * _b(F.col("age_vulnerable"))
+        + F.lit(policy.gender_weight) * _b(F.col("gender_vulnerable"))
+        + F.lit(policy.health_weight) * _b(F.col("health_vulnerable")),
+        F.when(supplied.isNull(), F.raise_error(F.lit("vulnerability_score is NULL"))).otherwise(supplied),
+    )
+
+
+def priority_score(vulnerability: Column, policy: ScoringPolicy = DEFAULT_POLICY) -> Column:
+    """The 0-100 score, rounded to two places, from the risk factors and a vulnerability component."""
+    raw = (
+        F.lit(policy.overstay_points) * _b(F.col("overstay_final"))
+        + F.lit(policy.pressure_points) * F.col("detention_ratio_exp_norm")
+        + F.lit(policy.offense_points) * F.col("offense_priority_component")
+        + F.lit(policy.vulnerability_points) * vulnerability
+        + F.lit(policy.stale_points) * _b(F.col("stale_case_flag"))
+    )
+    floored = F.when(F.col("undertrial_flag") & F.col("overstay_final"),
+                     F.greatest(raw, F.lit(policy.overstay_undertrial_floor))).otherwise(raw)
+    return F.rint(F.least(F.greatest(floored, F.lit(0.0)), F.lit(100.0)) * F.lit(100.0)) / F.lit(100.0)
+
+
+def priority_bucket(score: Column, policy: ScoringPolicy = DEFAULT_POLICY) -> Column:
+    """Low, Medium, High or Critical by the upper edges of the policy."""
+    return F.when(score <= policy.low_max, "Low").when(score <= policy.medium_max, "Medium") \
+        .when(score <= policy.high_max, "High").otherwise("Critical")
+
+
 def risk_factors(cases: DataFrame, threshold: Column, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """Sentence ceiling, detention ratio, overstay, bailability, vulnerability, severity, pressure, staleness.
 
@@ -94,7 +125,6 @@ def risk_factors(cases: DataFrame, threshold: Column, policy: ScoringPolicy = DE
         F.lit(0.0),
     )
     capped = F.least(F.greatest(F.col("detention_ratio_calc"), F.lit(0.0)), F.lit(p.ratio_cap))
-    vul_score = F.col("vulnerability_score")
     return (
         cases.withColumn("sentence_days_final", final)
         .withColumn("detention_ratio_calc", ratio)
@@ -113,13 +143,7 @@ def risk_factors(cases: DataFrame, threshold: Column, policy: ScoringPolicy = DE
         })
         .withColumns({
             "overstay_final": F.col("computed_overstay") | F.col("overstay_flag_input"),
-            "vulnerability_component": F.greatest(
-                F.lit(p.age_weight) * _b(F.col("age_vulnerable"))
-                + F.lit(p.gender_weight) * _b(F.col("gender_vulnerable"))
-                + F.lit(p.health_weight) * _b(F.col("health_vulnerable")),
-                F.when(vul_score.isNull(), F.raise_error(F.lit("vulnerability_score is NULL")))
-                .otherwise(vul_score),
-            ),
+            "vulnerability_component": vulnerability_component(p),
             "offense_severity_index": F.when(F.col("severe_offense_flag"), F.lit(p.severe_index))
             .when(F.col("minor_offense_flag"), F.lit(p.minor_index)).otherwise(F.lit(p.other_index)),
             "detention_ratio_exp_norm": (F.exp(F.col("detention_ratio_capped")) - F.lit(1.0))
@@ -140,23 +164,11 @@ def priority(cases: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFr
         + F.lit(p.minor_weight) * _b(F.col("minor_offense_flag"))
         + F.lit(p.severity_weight) * (F.lit(1.0) - F.col("offense_severity_index"))
     )
-    raw = (
-        F.lit(p.overstay_points) * _b(F.col("overstay_final"))
-        + F.lit(p.pressure_points) * F.col("detention_ratio_exp_norm")
-        + F.lit(p.offense_points) * F.col("offense_priority_component")
-        + F.lit(p.vulnerability_points) * F.col("vulnerability_component")
-        + F.lit(p.stale_points) * _b(F.col("stale_case_flag"))
-    )
-    floored = F.when(undertrial & F.col("overstay_final"), F.greatest(raw, F.lit(p.overstay_undertrial_floor))).otherwise(raw)
-    clipped = F.least(F.greatest(floored, F.lit(0.0)), F.lit(100.0))
-    score = F.rint(clipped * F.lit(100.0)) / F.lit(100.0)
-    s = F.col("priority_score")
     return (
         cases.withColumn("offense_priority_component", F.least(F.greatest(offense_priority, F.lit(0.0)), F.lit(1.0)))
-        .withColumn("priority_score", score)
+        .withColumn("priority_score", priority_score(F.col("vulnerability_component"), p))
         .withColumns({
-            "priority_bucket": F.when(s <= p.low_max, "Low").when(s <= p.medium_max, "Medium")
-            .when(s <= p.high_max, "High").otherwise("Critical"),
+            "priority_bucket": priority_bucket(F.col("priority_score"), p),
             "recommended_track": F.when(undertrial & F.col("overstay_final"), "Critical-Review")
             .when(undertrial & bail_ok, "Bail-Eligible")
             .when(F.col("minor_offense_flag") & (F.lower(F.col("case_complexity")) == "low"), "Fast-Track")

@@ -222,6 +222,16 @@ def critical_rates_stacked(spark: SparkSession, tables_dir: str,
     return reports.critical_rates(scored_cases(spark, tables_dir), dimensions)
 
 
+def ordered_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every class report in reading order: places by Critical cases and by size."""
+    return reports.ordered_reports(scored_cases(spark, tables_dir))
+
+
+def weight_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shift of scores and buckets with each demographic weight switched off."""
+    return reports.weight_sensitivity(scored_cases(spark, tables_dir))
+
+
 def class_distribution(spark: SparkSession, tables_dir: str, dimension: str = "case_complexity") -> DataFrame:
     """Number and share of cases per class of one dimension."""
     return reports.distribution(scored_cases(spark, tables_dir), dimension)

@@ -7,6 +7,8 @@ other.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from docketlens.operators.scoring import score_cases
 from docketlens.plans.backlog import merged_cases, statute_lookup
 from docketlens.policy import DEFAULT_POLICY, ScoringPolicy
 from docketlens.schemas import CASE_COLUMN_NAMES
-from docketlens.sources.sinks import shared_output_dir, write_table_version
+from docketlens.sources.sinks import shared_output_dir, table_versions, write_table_version
 from docketlens.sources.tables import read_table
 
 
@@ -120,6 +122,33 @@ def backlog_upsert(spark: SparkSession, tables_dir: str, output_dir: str | None
         "case_id", "last_intake_id", "data_source", "detention_days", "last_hearing_gap")
 
 
+def nightly_queue_refresh(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How every case moves in the hearing queue when intake is merged into the backlog.
+
+    The new queue is written as the next version of the queue table; a table that does not exist yet
+    gets the queue before as its first. A case with several rows counts with its first place.
+    """
+    def queue(cases: DataFrame) -> DataFrame:
+        scored = score_cases(cases, statute_lookup(spark, tables_dir))
+        return hearing_order(scored.select("case_id", "priority_score", "priority_bucket", "detention_ratio_calc", "days_pending"))
+
+    def places(ranked: DataFrame, when: str) -> DataFrame:
+        first = F.min(F.struct("recommended_hearing_order", "priority_score", "priority_bucket")).alias("f")
+        return ranked.groupBy("case_id").agg(first).select(
+            "case_id", F.col("f.recommended_hearing_order").alias(f"order_{when}"), F.col("f.priority_score").alias(f"score_{when}"),
+            F.col("f.priority_bucket").alias(f"bucket_{when}"))
+
+    backlog = merged_cases(spark, tables_dir)
+    before = queue(backlog)
+    base = output_dir or shared_output_dir(spark, "hearing_queue")
+    if not table_versions(spark, base):
+        write_table_version(before, base)
+    upserted = intake_ops.upsert_backlog(backlog, completed_intake(spark, tables_dir, backlog))
+    after = spark.read.parquet(write_table_version(queue(upserted), base))
+    return places(after, "after").join(places(before, "before"), "case_id", "left").select(
+        "case_id", "order_before", "order_after", "score_before", "score_after", "bucket_before", "bucket_after")
+
+
 def intake_text_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intake narratives mined for citations and a summary; found citations set the sections."""
     backlog = merged_cases(spark, tables_dir)
@@ -156,8 +185,6 @@ def case_stream_scoring(spark: SparkSession, tables_dir: str, source: str | None
     Runs until every available intake file has been processed. Re-running with the same
     output folder resumes from the checkpoint, so nothing is scored twice.
     """
-    import zlib
-
     from docketlens.streaming.intake_stream import read_sink, start_intake_stream
     source = source or f"{tables_dir.rstrip('/')}/case_intake.parquet"
     folder = output_dir or shared_output_dir(spark, f"case_stream/{zlib.crc32(source.encode()):08x}")
@@ -167,3 +194,25 @@ def case_stream_scoring(spark: SparkSession, tables_dir: str, source: str | None
                                 statute_lookup(spark, tables_dir), threshold)
     query.awaitTermination()
     return read_sink(spark, f"{folder}/sink")
+
+
+def late_intake_scoring(spark: SparkSession, tables_dir: str, source: str | None = None,
+                        output_dir: str | None = None) -> DataFrame:
+    """Score records that arrive after their case was updated from intake, as a stream; return the sink.
+
+    ``supersedes`` names the records that are newer than what the backlog holds. The backlog is the one
+    that ``backlog_upsert`` makes, as it is at job start.
+    """
+    from docketlens.streaming.intake_stream import LATE_COLUMNS, read_sink, score_late_batch, start_scoring_stream
+    source = source or f"{tables_dir.rstrip('/')}/late_intake.parquet"
+    folder = output_dir or shared_output_dir(spark, f"late_stream/{zlib.crc32(source.encode()):08x}")
+    backlog = merged_cases(spark, tables_dir)
+    candidates = completed_intake(spark, tables_dir, backlog)
+    threshold = candidate_stale_threshold(intake_ops.upsert_backlog(backlog, candidates)).checkpoint(eager=True)
+    latest = F.max(F.struct("submitted_at", "intake_id")).alias("l")
+    merged = candidates.groupBy("case_id").agg(latest).select(
+        "case_id", F.col("l.submitted_at").alias("backlog_submitted_at"), F.col("l.intake_id").alias("backlog_intake_id")).checkpoint(eager=True)
+    lookup = statute_lookup(spark, tables_dir).checkpoint(eager=True)
+    start_scoring_stream(spark, source, f"{folder}/sink", f"{folder}/checkpoint",
+                         lambda batch: score_late_batch(batch, merged, lookup, threshold)).awaitTermination()
+    return read_sink(spark, f"{folder}/sink", LATE_COLUMNS)

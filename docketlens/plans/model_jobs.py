@@ -21,12 +21,14 @@ from docketlens.sources.sinks import shared_output_dir
 
 FOREST = ml.ForestSettings()
 KMEANS_RESTARTS = 20
+MODEL_COLUMNS = list(dict.fromkeys(
+    ["case_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, *CLUSTER_FEATURES, "recommended_track", "urgency_label"]))
 
 
 def labelled_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scored cases with their urgency labels, checkpointed for repeated model passes."""
+    """Key, model inputs and labels of every scored case, checkpointed for repeated model passes."""
     checkpoint_dir(spark)
-    return urgency_labels(scored_cases(spark, tables_dir)).checkpoint(eager=True)
+    return urgency_labels(scored_cases(spark, tables_dir)).select(*MODEL_COLUMNS).checkpoint(eager=True)
 
 
 def split_for(df: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
