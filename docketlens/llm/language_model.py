@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,7 +21,8 @@ class _Grams:
     """One chunk's single words and word pairs as sorted distinct keys, with their places."""
 
     def __init__(self, table: pa.Table):
-        self.table = by_doc_id(table)
+        ids = table.filter(table["mark"])["doc_id"].combine_chunks()
+        self.table = by_doc_id(table.filter(pc.invert(table["mark"])))
         self.words = words = Words(self.table["text"], lower=True)
         word = words.hash >> np.uint64(64 - VOCABULARY_BITS)
         after = np.flatnonzero(words.row[1:] == words.row[:-1]) if len(word) else np.zeros(0, np.int64)
@@ -30,15 +32,15 @@ class _Grams:
         self.second = after + 1
         self.keys, self.which = np.unique(np.concatenate((single, double)), return_inverse=True)
         self.row = np.concatenate((words.row, words.row[after]))
-        self.target = self.table["target"].to_numpy().astype(bool)
+        self.target = pc.is_in(self.table["doc_id"], ids).to_numpy().astype(bool)
 
 
 def _totals(which, distinct, sender, keys, target, all_):
     return [np.bincount(which, x, distinct).astype(np.uint32)[which] for x in (target, all_)]
 
 
-def cross_entropy_difference(docs: DataFrame, target: Column, smoothing: float = 1.0) -> DataFrame:
-    """Score every document by bigram models of the target documents and of all documents.
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, smoothing: float = 1.0) -> DataFrame:
+    """Score every document by bigram models of the target documents, those whose doc_id is in target, and of all documents.
 
     Both models have the same vocabulary, order and smoothing: a pair's estimate falls back to the word's by smoothing
     pseudo-counts, a word's to an even share. A document's own counts are taken out of both models before it is scored,
@@ -46,12 +48,15 @@ def cross_entropy_difference(docs: DataFrame, target: Column, smoothing: float =
 
     Returns doc_id, n_words, target_loss and background_loss (nats per word) and difference, the first less the second:
     the lower, the closer to the target. Without words the losses are null. Upper and lower case A-Z count as one.
-    A null target counts as false.
+    A document with a null doc_id is no target.
     """
-    size, target_words, words = docs.agg(
-        F.sum(F.octet_length("text")), *(F.sum(F.when(x, F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")))) for x in (target, F.lit(True)))).first()
-    texts, parts = chunked(docs.select("doc_id", "text", F.coalesce(target, F.lit(False)).alias("target")), size or 0)
     kind = docs.schema["doc_id"].dataType.simpleString()
+    marks = target.select(F.col("doc_id").cast(kind), F.lit(True).alias("mark")).where("doc_id is not null").distinct()
+    # Only lengths are joined to the marks. To the texts, marks come as rows of their own in the one shuffle by chunk.
+    lengths = docs.select("doc_id", F.octet_length("text").alias("size"), F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("words"))
+    size, target_words, words = lengths.join(marks, "doc_id", "left").agg(F.sum("size"), F.sum(F.when(F.col("mark"), F.col("words"))), F.sum("words")).first()
+    rows = docs.select("doc_id", "text", F.lit(False).alias("mark")).unionByName(marks, allowMissingColumns=True)
+    texts, parts = chunked(rows, size or 0)
     shape = f"doc_id {kind}, n_words long, target_loss double, background_loss double, difference double"
     result = to_arrow_schema(StructType.fromDDL(shape))
     sizes, even = (target_words or 0, words or 0), 2.0**-VOCABULARY_BITS
@@ -62,9 +67,9 @@ def cross_entropy_difference(docs: DataFrame, target: Column, smoothing: float =
         return messages(table["chunk"][0].as_py(), parts, grams.keys, *counts)
 
     def score(table: pa.Table, answers: pa.Table) -> pa.Table:
-        if not table.num_rows:
-            return result.empty_table()
         grams = _Grams(table)
+        if not grams.table.num_rows:
+            return result.empty_table()
         rows, n = len(grams.target), len(grams.words.row)
         # How often each word or pair stands in its own document.
         _, place, own = np.unique(grams.row * len(grams.keys) + grams.which, return_inverse=True, return_counts=True)
@@ -87,5 +92,5 @@ def cross_entropy_difference(docs: DataFrame, target: Column, smoothing: float =
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How close every document is to those labelled as good, compared with the corpus at large."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
-    return cross_entropy_difference(docs.join(good, "doc_id", "left"), F.col("good"))
+    good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1").select("doc_id")
+    return cross_entropy_difference(docs, good)

@@ -108,7 +108,8 @@ def test_near_duplicates(docs, corpus):
 
 
 def test_cross_entropy_difference(docs, corpus):
-    rows = {r.doc_id: r for r in cross_entropy_difference(docs.dropDuplicates(["doc_id"]), F.col("other") % 2 == 0).collect()}
+    target = docs.where("other % 2 = 0").select("doc_id")
+    rows = {r.doc_id: r for r in cross_entropy_difference(docs.dropDuplicates(["doc_id"]), target).collect()}
     lower = {i: [w.lower() for w in WORD.findall(t or "")] for i, t, *_ in corpus if "À" not in (t or "")}
     words = {i: [w for w in WORD.findall((t or "").replace("ÀB", "Àb"))] for i, t, *_ in corpus}
     words = {i: [w.lower() if w.isascii() else w for w in ws] for i, ws in words.items()}
@@ -161,5 +162,5 @@ def test_components_of_a_path_and_a_star(spark):
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert not remove_repeated_passages(none).count() and not remove_repeated_lines(none).count()
-    assert not near_duplicates(none).count() and not cross_entropy_difference(none, F.lit(True)).count()
+    assert not near_duplicates(none).count() and not cross_entropy_difference(none, docs).count()
     assert train_toxicity(none, none.withColumn("toxic", F.lit(1))).weights == {}
