@@ -350,8 +350,15 @@ def cluster_cases(df: DataFrame, method: str = "kmeans", k: int = 4, restarts: i
                   seed: int = SEED) -> tuple[PipelineModel, DataFrame]:
     """Fit scaler and clusterer on ``df``; return the combined pipeline and ``df`` with ``cluster_id``."""
     scaler = fit_cluster_scaler(df, impute=("last_hearing_gap",))
-    scaled = scaler.transform(df).select("_z").checkpoint(eager=True)
-    model = fit_kmeans(scaled, k, restarts, seed) if method == "kmeans" else fit_bisecting(scaled, k, seed)
-    pipeline = PipelineModel(stages=[*scaler.stages, model])
-    clustered = pipeline.transform(df).withColumn("cluster_id", F.col("cluster_id").cast("int")).drop("_z")
+    stages, features = list(scaler.stages), "_z"
+    if method != "kmeans":
+        # Bisecting starts from a centre moved by a share of its length, and standardised rows have theirs at the
+        # origin, where nothing moves. A constant coordinate gives the centre a length and leaves distances as they are.
+        features = "_z_away"
+        stages += [SQLTransformer(statement="SELECT *, CAST(1 AS DOUBLE) AS _away FROM __THIS__"),
+                   VectorAssembler(inputCols=["_z", "_away"], outputCol=features)]
+    scaled = PipelineModel(stages=stages).transform(df).select(features).checkpoint(eager=True)
+    model = fit_kmeans(scaled, k, restarts, seed) if method == "kmeans" else fit_bisecting(scaled, k, seed, features)
+    pipeline = PipelineModel(stages=[*stages, model])
+    clustered = pipeline.transform(df).withColumn("cluster_id", F.col("cluster_id").cast("int")).drop("_z", "_away", "_z_away")
     return pipeline, clustered
