@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from docketlens.llm.bpe import slices
 from docketlens.llm.components import connected_components
 from docketlens.llm.storage import stored
-from docketlens.llm.words import Words, sequence_hashes
+from docketlens.llm.words import Words, mix, sequence_hashes
 
 #: Sorted orders of the forest, and hash values that each order can look at.
 TREES, DEPTH = 20, 5
+#: Rows of a crowd that one task compares with as many others.
+BLOCK = 512
 _FACTORS = np.random.default_rng(7).integers(1, 2**31, (TREES * DEPTH, 2), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -70,6 +72,10 @@ def _signed(docs: DataFrame, size: int) -> DataFrame:
 def _neighbours(sets: DataFrame, reach: int = 2) -> DataFrame:
     """Pairs (a, b), a < b, that stand side by side in a sorted order and share its first hash value at least.
 
+    Where more rows share an order's first two values than are compared there, each of them is also returned as a, with
+    the crowd it belongs to as crowd and without b. Two sets that overlap by four fifths share two such values in one of
+    the orders at least, but for one pair in 700 million.
+
     An order sorts by hash values one after another, so neighbours are those with the longest common prefix: where many
     signatures agree the order looks deeper, elsewhere one value is enough. Orders are cut into ranges of equal size,
     however common a prefix is; the last rows of a range are compared with the first of the next one in the other orders.
@@ -86,7 +92,17 @@ def _neighbours(sets: DataFrame, reach: int = 2) -> DataFrame:
                 continue
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             first = np.frombuffer(b"".join(x[:4] for x in batch["prefix"].to_pylist()), ">u4").astype(np.int64)
-            place = batch["tree"].to_numpy(zero_copy_only=False).astype(np.int64) << 32 | first
+            tree = batch["tree"].to_numpy(zero_copy_only=False).astype(np.int64)
+            place = tree << 32 | first
+            two = np.frombuffer(b"".join(x[:8] for x in batch["prefix"].to_pylist()), ">u8").astype(np.uint64)
+            crowd = mix(two ^ mix(tree.astype(np.uint64) + np.uint64(1))).view(np.int64)
+            start = np.concatenate(([0], np.flatnonzero(np.diff(crowd)) + 1))
+            length = np.diff(np.append(start, len(crowd)))
+            many = length > reach + 1
+            # These may go on in the batches before and after.
+            many[[0, -1]] = True
+            many = np.repeat(many, length)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].filter(pa.array(many)), pa.nulls(many.sum(), batch["doc_id"].type), pa.array(crowd[many])], ["a", "b", "crowd"])
             if before is not None:
                 ids, place = np.concatenate((before[0], ids)), np.concatenate((before[1], place))
             a, b = [], []
@@ -94,11 +110,11 @@ def _neighbours(sets: DataFrame, reach: int = 2) -> DataFrame:
                 same = np.flatnonzero(place[step:] == place[:-step])
                 a.append(ids[same]), b.append(ids[same + step])
             a, b = np.concatenate(a), np.concatenate(b)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.nulls(len(a), pa.int64())], ["a", "b", "crowd"])
             before = ids[-reach:], place[-reach:]
 
     kind = sets.schema["doc_id"].dataType.simpleString()
-    return trees.mapInArrow(compare, f"a {kind}, b {kind}").where("a < b").distinct()
+    return trees.mapInArrow(compare, f"a {kind}, b {kind}, crowd long").where("a < b or crowd is not null").distinct()
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -126,6 +142,64 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
     return both.mapInArrow(confirm, pairs.schema)
 
 
+def _crowd_links(cells: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between the components of rows that share a cell, enough to connect all that are linked there."""
+
+    def link(table: pa.Table) -> pa.Table:
+        n = table.num_rows
+        hashes, sizes = shingle_sets(table["text"], size)
+        _, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
+        column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[which]
+        order = np.argsort(column, kind="stable")
+        row, column = np.repeat(np.arange(n), sizes)[order], column[order]
+        common, width = np.zeros((n, n), np.int64), 4096
+        for at in range(0, int(column.max(initial=-1)) + 1, width):
+            part = slice(*np.searchsorted(column, (at, at + width)))
+            has = np.zeros((n, width), np.float32)
+            has[row[part], column[part] - at] = 1
+            common += (has @ has.T).astype(np.int64)
+        linked = (100 * common >= percent * (sizes[:, None] + sizes - common)) & (common > 0)
+        component = table["component"].combine_chunks()
+        known = component.dictionary_encode().indices.to_numpy()
+        linked |= known[:, None] == known
+        label, before = np.arange(n), None
+        while not np.array_equal(label, before):
+            label, before = np.where(linked, label, n).min(axis=1), label
+        new = np.flatnonzero(known != known[label])
+        return pa.table([component.take(pa.array(new)), component.take(pa.array(label[new]))], ["a", "b"])
+
+    kind = cells.schema["component"].dataType.simpleString()
+    return cells.join(docs.select("doc_id", "text"), "doc_id").groupBy("crowd", "i", "k").applyInArrow(link, f"a {kind}, b {kind}")
+
+
+def _with_crowds(groups: DataFrame, crowds: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """groups, joined further by all links between rows of one crowd.
+
+    Rows of one component need no comparison. The others are first compared with the largest component of their crowd,
+    which holds the source of separately edited copies, then those that are still apart with each other. Large crowds
+    are cut into blocks, and each pair of blocks is a task's work.
+    """
+    for largest in (True, False):
+        rows = crowds.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("crowd", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        mixed = (
+            rows.groupBy("crowd", "component").agg(F.count("*").alias("n")).groupBy("crowd")
+            .agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("top")).where("n > top.n")
+        )
+        rows = stored(rows.join(mixed, "crowd").select("crowd", "doc_id", "component", "n", F.col("top.n").alias("n_top"), (F.col("component") == F.col("top.component")).alias("top")), "crowds")
+        if rows.isEmpty():
+            break
+        blocks = [F.ceil(x / BLOCK) for x in (F.col("n") - F.col("n_top"), F.col("n_top"), F.col("n"))]
+        own, other = (F.when(F.col("top"), blocks[1]).otherwise(blocks[0]), F.when(F.col("top"), blocks[0]).otherwise(blocks[1])) if largest else (blocks[2], blocks[2])
+        cells = rows.select("crowd", "doc_id", "component", "top", F.pmod(F.xxhash64("doc_id"), own).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), other - 1)).alias("other"))
+        swap = F.col("top") if largest else F.col("own") > F.col("other")
+        cells = cells.select("crowd", "doc_id", "component", F.when(swap, F.col("other")).otherwise(F.col("own")).alias("i"), F.when(swap, F.col("own")).otherwise(F.col("other")).alias("k"))
+        links = stored(_crowd_links(cells, docs, size, percent), "crowd-links")
+        if not links.isEmpty():
+            groups = connected_components(links.union(groups.select("node", "component")))
+        crowds = rows.where(~F.col("top")).select("crowd", "doc_id")
+    return groups
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents linked by shingle sets whose overlap is at least percent of their union.
 
@@ -139,9 +213,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         signed.where("n_shingles > 0 and doc_id is not null").groupBy("f1", "f2", "n_shingles")
         .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.min("signature").alias("signature"))
     )
-    pairs = stored(_neighbours(sets), "candidates")
-    links = _confirmed(pairs, docs, shingle, percent)
-    groups = connected_components(links)
+    found = stored(_neighbours(sets), "candidates")
+    groups = connected_components(_confirmed(found.where("crowd is null").select("a", "b"), docs, shingle, percent))
+    groups = _with_crowds(groups, found.where("crowd is not null").select("crowd", F.col("a").alias("doc_id")), docs, shingle, percent)
     same = signed.where("n_shingles > 0").groupBy("f1", "f2", "n_shingles").agg(F.min("doc_id").alias("first"))
     members = same.join(groups, F.col("first") == F.col("node"), "left").select("f1", "f2", "n_shingles", F.coalesce("component", "first").alias("component"))
     return (

@@ -107,6 +107,19 @@ def test_near_duplicates(docs, corpus):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_separately_edited_copies_of_one_source(spark):
+    # Each invented copy overlaps the source by more than four fifths, most other copies by less.
+    rng, source = random.Random(3), [f"w{i}" for i in range(100)]
+    texts = [source]
+    for i in range(300):
+        copy = list(source)
+        for at in rng.sample(range(4, 95, 5), 2):
+            copy[at] = f"new{i}at{at}"
+        texts.append(copy)
+    rows = near_duplicates(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"), shingle=4).collect()
+    assert len(rows) == 301 and {r.component_id for r in rows} == {0}
+
+
 def test_cross_entropy_difference(docs, corpus):
     target = docs.where("other % 2 = 0").select("doc_id")
     rows = {r.doc_id: r for r in cross_entropy_difference(docs.dropDuplicates(["doc_id"]), target).collect()}
