@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from docketlens.llm.exchange import MESSAGE, by_doc_id, chunked, messages, replies, settle
 from docketlens.llm.words import Words, mix
 
-#: Words are told apart by so many bits of a hash; both models share these classes as their vocabulary.
-VOCABULARY_BITS = 24
+#: Chance that both models give a word nobody has counted, before smoothing.
+EVEN_SHARE = 2.0**-24
 _FOLLOWS = np.uint64(0xA24BAED4963EE407)
 
 
@@ -24,10 +24,10 @@ class _Grams:
         ids = table.filter(table["mark"])["doc_id"].combine_chunks()
         self.table = by_doc_id(table.filter(pc.invert(table["mark"])))
         self.words = words = Words(self.table["text"], lower=True)
-        word = words.hash >> np.uint64(64 - VOCABULARY_BITS)
+        word = words.hash
         after = np.flatnonzero(words.row[1:] == words.row[:-1]) if len(word) else np.zeros(0, np.int64)
         single = mix(word + np.uint64(1))
-        double = mix((word[after] << np.uint64(VOCABULARY_BITS) | word[after + 1]) * _FOLLOWS + np.uint64(2))
+        double = mix(mix(word[after] * _FOLLOWS + np.uint64(2)) + word[after + 1])
         #: The second word of each pair; which[: words] are the keys of words, the rest those of pairs.
         self.second = after + 1
         self.keys, self.which = np.unique(np.concatenate((single, double)), return_inverse=True)
@@ -59,7 +59,7 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, smoothing: floa
     texts, parts = chunked(rows, size or 0)
     shape = f"doc_id {kind}, n_words long, target_loss double, background_loss double, difference double"
     result = to_arrow_schema(StructType.fromDDL(shape))
-    sizes, even = (target_words or 0, words or 0), 2.0**-VOCABULARY_BITS
+    sizes, even = (target_words or 0, words or 0), EVEN_SHARE
 
     def count(table: pa.Table) -> pa.Table:
         grams = _Grams(table)

@@ -7,15 +7,17 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from docketlens.llm.components import connected_components
-from docketlens.llm.language_model import VOCABULARY_BITS, cross_entropy_difference
+from docketlens.llm.language_model import EVEN_SHARE, cross_entropy_difference
 from docketlens.llm.lines import remove_repeated_lines
 from docketlens.llm.near_duplicates import near_duplicates
 from docketlens.llm.passages import remove_repeated_passages
 from docketlens.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from docketlens.llm.words import Words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Columns whose names the operators also use inside.
@@ -139,12 +141,24 @@ def test_cross_entropy_difference(docs, corpus):
         for name, own in (("target", i // 3 % 2 == 0), ("all", True)):
             ones, twos = (Counter(ws), Counter(zip(ws, ws[1:]))) if own else (Counter(), Counter())
             total = sum(single[name].values()) - sum(ones.values())
-            base = [(single[name][w] - ones[w] + 2**-VOCABULARY_BITS) / (total + 1) for w in ws]
+            base = [(single[name][w] - ones[w] + EVEN_SHARE) / (total + 1) for w in ws]
             chance = base[:1] + [(double[name][p] - twos[p] + b) / (single[name][p[0]] - ones[p[0]] + 1) for p, b in zip(zip(ws, ws[1:]), base[1:])]
             losses.append(-sum(map(math.log, chance)) / len(ws))
         assert rows[i].difference == pytest.approx(losses[0] - losses[1], abs=1e-6)
 
 
+def test_words_with_similar_hashes_are_counted_apart(spark):
+    # Of so many invented words, some two agree in the first 24 bits of their hashes.
+    seen, words = {}, [f"word{i}" for i in range(40_000)]
+    for word, key in zip(words, (Words(pa.array(words), lower=True).hash >> 40).tolist()):
+        if key in seen:
+            break
+        seen[key] = word
+    docs = spark.createDataFrame([(0, seen[key]), (1, word), (2, word)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in cross_entropy_difference(docs, docs.where("doc_id > 0")).collect()}
+    assert seen[key] != word and rows[0].target_loss == pytest.approx(-math.log(EVEN_SHARE / 3))
+
+
 def test_toxicity_learns_and_folds(spark):
     # Invented words stand in for insults; labels follow them.
     rng = random.Random(2)
