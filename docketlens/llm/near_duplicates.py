@@ -255,7 +255,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         .agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.min("signature").alias("signature"), F.min("sketch").alias("sketch"))
     )
     found = stored(_neighbours(sets), "candidates")
-    groups = connected_components(_confirmed(found.where("crowd is null").select("a", "b"), docs, shingle, percent))
+    pairs = stored(found.where("crowd is null").select("a", "b"), "pairs")
+    # Texts move several times from here on, so those without a candidate are left behind first.
+    wanted = stored(found.select(F.explode(F.array("a", "b")).alias("doc_id")).where("doc_id is not null").distinct(), "wanted")
+    docs = stored(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), "texts")
+    groups = connected_components(_confirmed(pairs, docs, shingle, percent))
     groups = _with_crowds(groups, found.where("crowd is not null").select("crowd", F.col("a").alias("doc_id"), "sketch"), docs, shingle, percent)
     same = signed.where("n_shingles > 0").groupBy("f1", "f2", "n_shingles").agg(F.min("doc_id").alias("first"))
     members = same.join(groups, F.col("first") == F.col("node"), "left").select("f1", "f2", "n_shingles", F.coalesce("component", "first").alias("component"))
