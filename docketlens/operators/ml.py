@@ -24,8 +24,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, OneVsRest, RandomForestClassifier
-from pyspark.ml.clustering import BisectingKMeans, KMeans
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import (
     HashingTF, Imputer, IndexToString, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler,
 )
@@ -34,6 +34,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketlens.operators import evaluation
+from docketlens.operators.boosting import BoostSettings, train_boosted
+from docketlens.operators.hierarchy import ward_labels
 from docketlens.operators.ranking import global_positions
 from docketlens.schemas import CATEGORICAL_FEATURES, CLUSTER_FEATURES, NUMERIC_FEATURES
 
@@ -170,16 +172,6 @@ class ForestSettings:
     seed: int = SEED
 
 
-@dataclass(frozen=True)
-class BoostSettings:
-    rounds: int = 500
-    max_depth: int = 8
-    step_size: float = 0.05
-    subsample: float = 0.9
-    feature_share: float = 0.9
-    seed: int = SEED
-
-
 def _fit_with_decoder(df: DataFrame, label: str, out: str, classifier) -> PipelineModel:
     """Fit features, a label index, ``classifier`` and a decoder back to label text in ``out``.
 
@@ -214,16 +206,6 @@ def train_forest(train: DataFrame, label: str, out: str, settings: ForestSetting
     return _fit_with_decoder(train, label, out, rf)
 
 
-def train_boosted(train: DataFrame, label: str, out: str, settings: BoostSettings = BoostSettings()) -> PipelineModel:
-    """One-vs-rest gradient-boosted trees (no class weights) predicting ``label`` into ``out``."""
-    gbt = GBTClassifier(maxIter=settings.rounds, maxDepth=settings.max_depth, stepSize=settings.step_size,
-                        subsamplingRate=settings.subsample, featureSubsetStrategy=str(settings.feature_share),
-                        seed=settings.seed, maxMemoryInMB=1024, cacheNodeIds=True)
-    ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="_label", predictionCol="_prediction",
-                    parallelism=4)
-    return _fit_with_decoder(train, label, out, ovr)
-
-
 def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
     """Apply a classifier; ``keep`` limits the output to those columns plus the prediction."""
     out = model.stages[-1].getOutputCol()
@@ -272,22 +254,22 @@ def majority_share(train: DataFrame, test: DataFrame, label: str) -> DataFrame:
         F.avg(F.when(F.col(label) == F.col("_m"), 1.0).otherwise(0.0)).alias("majority_share"))
 
 
-def cross_validate(train: DataFrame, label: str, settings: BoostSettings, k: int = 5, seed: int = SEED) -> DataFrame:
+def cross_validate(train: DataFrame, label: str, settings: BoostSettings = BoostSettings(), k: int = 5,
+                   seed: int = SEED) -> DataFrame:
     """Weighted F1 of boosted models over ``k`` stratified folds of ``train``.
 
-    Rows fold 1..k hold each fold's score; fold 0 holds their mean and population deviation.
-    A failing fold raises; it is never reported as 0.
+    The models of all folds are trained side by side; a row is scored by the one that did not see its
+    fold. Rows fold 1..k hold each fold's score; fold 0 holds their mean and population deviation. A
+    failing fold raises; it is never reported as 0.
     """
     folded = stratified_folds(train, label, k, seed).checkpoint(eager=True)
-    scores = []
-    for fold in range(1, k + 1):
-        model = train_boosted(folded.filter(F.col("fold") != fold), label, "_cv_pred", settings)
-        pred = model.transform(folded.filter(F.col("fold") == fold))
-        value = evaluation.weighted_f1(pred, label, "_cv_pred").first()["weighted_f1"]
-        scores.append((fold, float(value)))
-    mean = sum(v for _, v in scores) / k
-    deviation = math.sqrt(sum((v - mean) ** 2 for _, v in scores) / k)
-    rows = [(0, mean, deviation)] + [(f, v, None) for f, v in scores]
+    unseen = {f"_without_{n}": F.when(F.col("fold") != n, F.col(label)) for n in range(1, k + 1)}
+    scored = train_boosted(folded, unseen, feature_stages(), settings).predict(folded)
+    scored = scored.select(label, "fold", F.element_at(F.array(*unseen), F.col("fold")).alias("_pred")).checkpoint(eager=True)
+    scores = [evaluation.weighted_f1(scored.filter(F.col("fold") == n), label, "_pred").first()[0] for n in range(1, k + 1)]
+    mean = sum(scores) / k
+    deviation = math.sqrt(sum((v - mean) ** 2 for v in scores) / k)
+    rows = [(0, mean, deviation)] + [(n + 1, v, None) for n, v in enumerate(scores)]
     return train.sparkSession.createDataFrame(rows, "fold int, weighted_f1 double, deviation double")
 
 
@@ -341,24 +323,28 @@ def fit_kmeans(scaled: DataFrame, k: int = 4, restarts: int = 20, seed: int = SE
     return min(results, key=lambda r: (r[0], r[1]))[2]
 
 
-def fit_bisecting(scaled: DataFrame, k: int = 4, seed: int = SEED, features: str = "_z", out: str = "cluster_id"):
-    """Top-down hierarchical clustering into ``k`` segments (distributed bisecting k-means)."""
-    return BisectingKMeans(k=k, seed=seed, featuresCol=features, predictionCol=out, maxIter=50).fit(scaled)
+def fit_hierarchy(scaled: DataFrame, k: int = 4, summaries: int = 256, seed: int = SEED, features: str = "_z",
+                  out: str = "cluster_id") -> list:
+    """Stages that put rows into ``k`` clusters of Ward's hierarchy over summaries of the rows.
+
+    K-means first sums the rows up in at most ``summaries`` groups. Ward's method then joins the groups
+    by their sizes and centres as it would join single rows; a row belongs where its group went.
+    """
+    groups = KMeans(k=summaries, seed=seed, maxIter=20, featuresCol=features, predictionCol="_group").fit(scaled)
+    sizes = {r["_group"]: r["count"] for r in groups.transform(scaled).groupBy("_group").count().collect()}
+    used = sorted(sizes)
+    centres = groups.clusterCenters()
+    joined = dict(zip(used, ward_labels([centres[i] for i in used], [sizes[i] for i in used], k)))
+    names = ", ".join(str(joined.get(i, 0)) for i in range(len(centres)))
+    return [groups, SQLTransformer(statement=f"SELECT *, element_at(array({names}), _group + 1) AS {out} FROM __THIS__")]
 
 
 def cluster_cases(df: DataFrame, method: str = "kmeans", k: int = 4, restarts: int = 20,
                   seed: int = SEED) -> tuple[PipelineModel, DataFrame]:
-    """Fit scaler and clusterer on ``df``; return the combined pipeline and ``df`` with ``cluster_id``."""
+    """Fit scaler and clusterer ('kmeans' or 'ward') on ``df``; return the combined pipeline and ``df`` with ``cluster_id``."""
     scaler = fit_cluster_scaler(df, impute=("last_hearing_gap",))
-    stages, features = list(scaler.stages), "_z"
-    if method != "kmeans":
-        # Bisecting starts from a centre moved by a share of its length, and standardised rows have theirs at the
-        # origin, where nothing moves. A constant coordinate gives the centre a length and leaves distances as they are.
-        features = "_z_away"
-        stages += [SQLTransformer(statement="SELECT *, CAST(1 AS DOUBLE) AS _away FROM __THIS__"),
-                   VectorAssembler(inputCols=["_z", "_away"], outputCol=features)]
-    scaled = PipelineModel(stages=stages).transform(df).select(features).checkpoint(eager=True)
-    model = fit_kmeans(scaled, k, restarts, seed) if method == "kmeans" else fit_bisecting(scaled, k, seed, features)
-    pipeline = PipelineModel(stages=[*stages, model])
-    clustered = pipeline.transform(df).withColumn("cluster_id", F.col("cluster_id").cast("int")).drop("_z", "_away", "_z_away")
+    scaled = scaler.transform(df).select("_z").checkpoint(eager=True)
+    fitted = [fit_kmeans(scaled, k, restarts, seed)] if method == "kmeans" else fit_hierarchy(scaled, k, seed=seed)
+    pipeline = PipelineModel(stages=[*scaler.stages, *fitted])
+    clustered = pipeline.transform(df).withColumn("cluster_id", F.col("cluster_id").cast("int")).drop("_z", "_group")
     return pipeline, clustered

@@ -11,7 +11,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlens.operators import ml
+from docketlens.operators import boosting, ml
+from docketlens.operators.boosting import BoostedClassifiers, BoostSettings
 from docketlens.operators.clusters import label_clusters
 from docketlens.operators.scoring import urgency_labels
 from docketlens.plans.backlog import merged_cases, scored_cases
@@ -100,23 +101,34 @@ def complete_labelled_cases(cases: DataFrame) -> DataFrame:
     return cases.dropna(subset=[*NUMERIC_FEATURES, *CATEGORICAL_FEATURES, "priority_score", "recommended_track"])
 
 
+def train_boosted(cases: DataFrame, settings: BoostSettings = BoostSettings()) -> tuple[BoostedClassifiers, DataFrame]:
+    """Boosted classifiers for urgency and track, and the complete cases with each one's split.
+
+    The columns ``urgency_split`` and ``track_split`` are 'train' or 'test'.
+    """
+    rows = complete_labelled_cases(cases)
+    for target, label in (("urgency", "urgency_label"), ("track", "recommended_track")):
+        rows = ml.stratified_split(rows, label, out=f"{target}_split").checkpoint(eager=True)
+    targets = {
+        "boosted_urgency": F.when(F.col("urgency_split") == "train", F.col("urgency_label")),
+        "boosted_track": F.when(F.col("track_split") == "train", F.col("recommended_track")),
+    }
+    return boosting.train_boosted(rows, targets, ml.feature_stages(), settings), rows
+
+
 def boosted_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Boosted classifiers trained on complete cases, predicting every scored case."""
     cases = labelled_cases(spark, tables_dir)
-    complete = complete_labelled_cases(cases)
-    out = cases
-    for label, pred in (("urgency_label", "predicted_urgency"), ("recommended_track", "predicted_track")):
-        train, _ = split_for(complete, label)
-        model = ml.train_boosted(train, label, pred)
-        out = ml.predict(model, out)
-    return out.select("case_id", "predicted_urgency", "predicted_track")
+    model, _ = train_boosted(cases)
+    return model.predict(cases).select(
+        "case_id", F.col("boosted_urgency").alias("predicted_urgency"), F.col("boosted_track").alias("predicted_track"))
 
 
 def cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold stratified weighted F1 of the boosted urgency model on its training split."""
     complete = complete_labelled_cases(labelled_cases(spark, tables_dir))
     train, _ = split_for(complete, "urgency_label")
-    return ml.cross_validate(train, "urgency_label", ml.BoostSettings())
+    return ml.cross_validate(train, "urgency_label")
 
 
 def case_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,8 +156,8 @@ def kmeans_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hierarchical_clustering(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Four top-down hierarchical clusters of the scored backlog, labelled by mean score."""
-    _, clustered = ml.cluster_cases(labelled_cases(spark, tables_dir), "bisecting")
+    """Four clusters of Ward's hierarchy over the scored backlog, labelled by mean score."""
+    _, clustered = ml.cluster_cases(labelled_cases(spark, tables_dir), "ward")
     return label_clusters(clustered).select("case_id", "cluster_id", "cluster_rank", "cluster_label")
 
 
