@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from docketlens.llm.lines import remove_repeated_lines
 from docketlens.llm.near_duplicates import near_duplicates
-from docketlens.llm.packing import pack_sequences, token_pieces
+from docketlens.llm.packing import SEQUENCE, pack_sequences, token_pieces
 from docketlens.llm.passages import remove_repeated_passages
 from docketlens.llm.storage import stored
 from docketlens.llm.toxicity import held_out, score_toxicity, train_toxicity
@@ -50,7 +50,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
 def pack_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token pieces of all documents with their places in sequences of 4096."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_sequences(stored(token_pieces(docs.select("doc_id", "text"), path), "pieces"))
+    return pack_sequences(stored(token_pieces(docs.select("doc_id", "text"), path), "pieces"), **SEQUENCE)
 
 
 STAGES = [

@@ -133,6 +133,11 @@ def best_fit(sizes: np.ndarray, capacity: np.ndarray, weights: np.ndarray, rule:
     return bins
 
 
+#: Capacities of a training sequence. What fits by tokens has no more documents and costs no more attention than this, so
+#: all three measures choose the bin and tokens alone fill it.
+SEQUENCE = {"tokens": 4096, "documents": 4096, "attention": 4096**2}
+
+
 def pack_sequences(
     pieces: DataFrame, tokens: int = 4096, documents: int | None = None, attention: int | None = None,
     weights: tuple[float, float, float] = (1.0, 1.0, 1.0), rule: str = "norm",
@@ -172,4 +177,4 @@ def sequence_packing(spark: SparkSession, tables_dir: str, tokenizer_path: str |
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     pieces = stored(token_pieces(docs, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
-    return pack_sequences(pieces)
+    return pack_sequences(pieces, **SEQUENCE)

@@ -199,9 +199,12 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive all pages, read the archives back, and list every page's payload and what its record refers to."""
+    """Archive all pages, read the archives back, and list every page's payload and what its record refers to.
+
+    The archives are not compressed, so that large ones are read in several splits.
+    """
     path = shared_folder(spark, "warc")
-    write_warc(spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html"), path)
+    write_warc(spark.read.parquet(f"{tables_dir}/pages.parquet").select("page_id", "url", "html"), path, compression="none")
 
     def page(name: str) -> Column:
         return F.regexp_extract(name, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
