@@ -90,8 +90,7 @@ def appended_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The backlog with intake records appended as tagged extra cases."""
     backlog = merged_cases(spark, tables_dir)
     extra = completed_intake(spark, tables_dir, backlog)
-    return intake_ops.append_cases(backlog, extra).select(
-        "case_id", "data_source", "synthetic_demo_case", "detention_days", "summary")
+    return intake_ops.append_cases(backlog, extra).select(*CASE_COLUMN_NAMES)
 
 
 def appended_queue_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

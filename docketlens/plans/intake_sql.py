@@ -71,8 +71,7 @@ combined AS (
     'synthetic_demo' AS data_source, true AS synthetic_demo_case FROM completed
 )"""
 
-APPEND_CASES_SQL = BASE + "," + COMBINED_CTE + """
-SELECT case_id, data_source, synthetic_demo_case, detention_days, summary FROM combined"""
+APPEND_CASES_SQL = BASE + "," + COMBINED_CTE + f"\nSELECT {CASE_COLS} FROM combined"
 
 COMBINED_BASE = (BASE + "," + COMBINED_CTE + ",\n" + scored_cte("combined").strip() + ",\n"
                  + ranked_cte().strip() + "\n")

@@ -71,9 +71,10 @@ def read_raw(spark: SparkSession, path: str, fmt: str | None = None, multiline:
 
 def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet",
                multiline: bool = False) -> DataFrame:
-    """Read a named case table from ``base_dir`` onto its declared schema."""
-    if not os.path.exists(table_path(base_dir, name, fmt)) and "://" not in base_dir:
-        raise FileNotFoundError(table_path(base_dir, name, fmt))
+    """Read a named case table from ``base_dir`` onto its declared schema.
+
+    Spark resolves the path in the cluster's file system, and raises if nothing is there.
+    """
     raw = read_raw(spark, table_path(base_dir, name, fmt), fmt, multiline)
     return conform(raw, TABLES[name], required=("case_id",) if name in FACETS else ())
 
