@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from docketlens.llm.membership import split_by_membership
 from docketlens.llm.storage import stored
 
 RUN = 3
@@ -44,8 +45,14 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id", "_text", "_span").agg(F.min("at").alias("from"), (F.max("at") + RUN).alias("to"))
         .groupBy("doc_id", "_text").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("_spans"))
     )
-    spans = stored(spans, "line-spans").select(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash"), "_spans")
-    joined = keyed.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_text").eqNullSafe(F.col("_hash")), "left")
+    # Only texts that may have lines to cut are moved to their spans.
+    spans = stored(spans, "line-spans")
+    some, whole = split_by_membership(keyed, spans, ["doc_id", "_text"])
+    cut = spans.select(F.col("doc_id").alias("_id"), F.col("_text").alias("_hash"), "_spans")
+    joined = (
+        some.join(cut, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("_text").eqNullSafe(F.col("_hash")), "left").drop("_id", "_hash")
+        .union(whole.withColumn("_spans", F.lit(None).cast(spans.schema["_spans"].dataType)))
+    )
 
     # What stays: the lines before the first span and those that follow each span.
     size = F.size("_lines")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from docketlens.llm.components import connected_components
 from docketlens.llm.language_model import EVEN_SHARE, cross_entropy_difference
 from docketlens.llm.lines import remove_repeated_lines
+from docketlens.llm.membership import split_by_membership
 from docketlens.llm.near_duplicates import near_duplicates
 from docketlens.llm.passages import remove_repeated_passages
 from docketlens.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -191,3 +192,15 @@ def test_empty_tables(docs):
     assert not remove_repeated_passages(none).count() and not remove_repeated_lines(none).count()
     assert not near_duplicates(none).count() and not cross_entropy_difference(none, docs).count()
     assert train_toxicity(none, none.withColumn("toxic", F.lit(1))).weights == {}
+
+
+def test_split_by_membership(spark):
+    rows = spark.range(50_000).selectExpr("nullif(id, 7) as id", "id as _row", "id % 2 as _place")
+    others = spark.range(0, 50_000, 500).selectExpr("nullif(id, 500) as id")
+    some, rest = split_by_membership(rows, others, ["id"])
+    assert some.columns == rest.columns == rows.columns
+    inside = {r.id for r in some.collect()}
+    assert {r.id for r in others.collect()} <= inside and len(inside) < 7_000
+    assert sorted(r._row for r in some.union(rest).collect()) == list(range(50_000))
+    some, rest = split_by_membership(rows, others.limit(0), ["id"])
+    assert some.isEmpty() and rest.count() == 50_000
