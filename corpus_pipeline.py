@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from docketlens.llm.lines import remove_repeated_lines
+from docketlens.llm.membership import split_by_membership
 from docketlens.llm.near_duplicates import near_duplicates
 from docketlens.llm.packing import SEQUENCE, pack_sequences, token_pieces
 from docketlens.llm.passages import remove_repeated_passages
@@ -39,7 +40,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The first document of every group of near duplicates, and all others."""
     copies = stored(near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    some, others = split_by_membership(docs, copies, ["doc_id"])
+    return some.join(copies, "doc_id", "left_anti").select(docs.columns).union(others)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
