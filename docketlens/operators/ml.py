@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from docketlens.operators import evaluation
 from docketlens.operators.boosting import BoostSettings, train_boosted
 from docketlens.operators.hierarchy import ward_labels
+from docketlens.operators.kmeans import kmeans_centres, nearest_centre
 from docketlens.operators.ranking import global_positions
 from docketlens.schemas import CATEGORICAL_FEATURES, CLUSTER_FEATURES, NUMERIC_FEATURES
 
@@ -304,23 +305,16 @@ def fit_cluster_scaler(df: DataFrame, features: Sequence[str] = CLUSTER_FEATURES
     return PipelineModel(stages=[scaler, assembler])
 
 
-def fit_kmeans(scaled: DataFrame, k: int = 4, restarts: int = 20, seed: int = SEED, max_iter: int = 300,
-               features: str = "_z", out: str = "cluster_id", parallel: int = 4):
-    """K-means with ``restarts`` seeded starts (seed, seed+1, ...); the lowest cost wins.
+def fit_kmeans(scaled: DataFrame, columns: Sequence[str], k: int = 4, restarts: int = 20, seed: int = SEED,
+               max_iter: int = 300, out: str = "cluster_id") -> SQLTransformer:
+    """K-means on ``columns`` with ``restarts`` seeded starts (seed, seed+1, ...); the lowest cost wins.
 
-    Starts are independent Spark jobs, so up to ``parallel`` of them run at once; ties in
-    cost go to the lower seed, so the choice does not depend on completion order.
+    All starts share each pass over the rows. Clusters are numbered by their centres, so the numbers do
+    not depend on which of several equal starts won.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    def fit(i: int):
-        model = KMeans(k=k, seed=seed + i, maxIter=max_iter, tol=1e-9, featuresCol=features,
-                       predictionCol=out).fit(scaled)
-        return model.summary.trainingCost, i, model
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        results = list(pool.map(fit, range(restarts)))
-    return min(results, key=lambda r: (r[0], r[1]))[2]
+    points = scaled.select(F.array(*columns).alias("x"))
+    centres, _ = kmeans_centres(points, k, restarts, seed, max_iter)
+    return nearest_centre(columns, centres, out)
 
 
 def fit_hierarchy(scaled: DataFrame, k: int = 4, summaries: int = 256, seed: int = SEED, features: str = "_z",
@@ -343,8 +337,9 @@ def cluster_cases(df: DataFrame, method: str = "kmeans", k: int = 4, restarts: i
                   seed: int = SEED) -> tuple[PipelineModel, DataFrame]:
     """Fit scaler and clusterer ('kmeans' or 'ward') on ``df``; return the combined pipeline and ``df`` with ``cluster_id``."""
     scaler = fit_cluster_scaler(df, impute=("last_hearing_gap",))
-    scaled = scaler.transform(df).select("_z").checkpoint(eager=True)
-    fitted = [fit_kmeans(scaled, k, restarts, seed)] if method == "kmeans" else fit_hierarchy(scaled, k, seed=seed)
+    columns = [f"z_{c}" for c in CLUSTER_FEATURES]
+    scaled = scaler.transform(df).select("_z", *columns).checkpoint(eager=True)
+    fitted = [fit_kmeans(scaled, columns, k, restarts, seed)] if method == "kmeans" else fit_hierarchy(scaled, k, seed=seed)
     pipeline = PipelineModel(stages=[*scaler.stages, *fitted])
     clustered = pipeline.transform(df).withColumn("cluster_id", F.col("cluster_id").cast("int")).drop("_z", "_group")
     return pipeline, clustered

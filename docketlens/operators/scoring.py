@@ -60,6 +60,23 @@ def stale_threshold(cases: DataFrame, quantile: float = DEFAULT_POLICY.stale_qua
     return cases.agg(F.percentile(F.col("last_hearing_gap"), quantile).cast("double").alias("stale_threshold"))
 
 
+def gap_counts(cases: DataFrame) -> DataFrame:
+    """``cases`` per ``last_hearing_gap``, NULLs left out: a small table that can be kept and brought up to date."""
+    return cases.where(F.col("last_hearing_gap").isNotNull()).groupBy("last_hearing_gap").agg(F.count(F.lit(1)).alias("cases"))
+
+
+def changed_gap_counts(counts: DataFrame, gone: DataFrame, added: DataFrame) -> DataFrame:
+    """``gap_counts`` once the case rows ``gone`` have left and ``added`` have come in; no other row is read."""
+    left = gap_counts(gone).withColumn("cases", -F.col("cases"))
+    merged = counts.unionByName(gap_counts(added)).unionByName(left).groupBy("last_hearing_gap").agg(F.sum("cases").alias("cases"))
+    return merged.where("cases > 0")
+
+
+def stale_threshold_from_counts(counts: DataFrame, quantile: float = DEFAULT_POLICY.stale_quantile) -> DataFrame:
+    """``stale_threshold`` of the cases that ``counts`` stands for, the same value."""
+    return counts.agg(F.percentile(F.col("last_hearing_gap"), quantile, F.col("cases")).cast("double").alias("stale_threshold"))
+
+
 def stale_threshold_approx(cases: DataFrame, quantile: float = DEFAULT_POLICY.stale_quantile,
                            relative_error: float = 0.001) -> DataFrame:
     """One-pass approximate quantile of ``last_hearing_gap`` with bounded rank error.

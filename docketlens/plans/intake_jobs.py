@@ -16,7 +16,7 @@ from docketlens.functions.text import citations, with_local_summary
 from docketlens.operators import intake as intake_ops
 from docketlens.operators import queue as queue_ops
 from docketlens.operators.ranking import hearing_order
-from docketlens.operators.scoring import score_cases
+from docketlens.operators.scoring import changed_gap_counts, gap_counts, score_cases, stale_threshold_from_counts
 from docketlens.plans.backlog import merged_cases, statute_lookup
 from docketlens.policy import DEFAULT_POLICY, ScoringPolicy
 from docketlens.schemas import CASE_COLUMN_NAMES
@@ -126,9 +126,12 @@ def nightly_queue_refresh(spark: SparkSession, tables_dir: str, output_dir: str
 
     The new queue is written as the next version of the queue table; a table that does not exist yet
     gets the queue before as its first. A case with several rows counts with its first place.
+
+    Each version has a table of cases per hearing gap beside it, under ``gap_counts``. The stale cut-off of
+    the new queue comes from the counts before and the rows that intake replaced or added.
     """
-    def queue(cases: DataFrame) -> DataFrame:
-        scored = score_cases(cases, statute_lookup(spark, tables_dir))
+    def queue(cases: DataFrame, counts: DataFrame) -> DataFrame:
+        scored = score_cases(cases, statute_lookup(spark, tables_dir), stale_threshold_from_counts(counts))
         return hearing_order(scored.select("case_id", "priority_score", "priority_bucket", "detention_ratio_calc", "days_pending"))
 
     def places(ranked: DataFrame, when: str) -> DataFrame:
@@ -137,13 +140,18 @@ def nightly_queue_refresh(spark: SparkSession, tables_dir: str, output_dir: str
             "case_id", F.col("f.recommended_hearing_order").alias(f"order_{when}"), F.col("f.priority_score").alias(f"score_{when}"),
             F.col("f.priority_bucket").alias(f"bucket_{when}"))
 
-    backlog = merged_cases(spark, tables_dir)
-    before = queue(backlog)
     base = output_dir or shared_output_dir(spark, "hearing_queue")
+    backlog = merged_cases(spark, tables_dir)
+    counts = gap_counts(backlog).checkpoint(eager=True)
+    before = queue(backlog, counts)
     if not table_versions(spark, base):
         write_table_version(before, base)
+        write_table_version(counts, f"{base}/gap_counts")
     upserted = intake_ops.upsert_backlog(backlog, completed_intake(spark, tables_dir, backlog))
-    after = spark.read.parquet(write_table_version(queue(upserted), base))
+    added = upserted.where("last_intake_id is not null").select("case_id", "last_hearing_gap").checkpoint(eager=True)
+    gone = backlog.select("case_id", "last_hearing_gap").join(added, "case_id", "left_semi")
+    counts = spark.read.parquet(write_table_version(changed_gap_counts(counts, gone, added), f"{base}/gap_counts"))
+    after = spark.read.parquet(write_table_version(queue(upserted, counts), base))
     return places(after, "after").join(places(before, "before"), "case_id", "left").select(
         "case_id", "order_before", "order_after", "score_before", "score_after", "bucket_before", "bucket_after")
 

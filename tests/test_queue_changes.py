@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from docketlens.operators import evaluation, ml, reports
+from docketlens.operators import evaluation, intake, ml, reports, scoring
 from docketlens.plans import backlog, intake_jobs, triage
 from docketlens.sources.sinks import read_csv, table_versions
 from docketlens.sources.tables import read_table
@@ -79,6 +79,21 @@ def test_refreshed_queue_keeps_the_one_before(spark, small):
     updated = {r.case_id for r in intake_jobs.backlog_upsert(spark, small).where("last_intake_id is not null").collect()}
     assert {r.case_id for r in moves if r.order_before is None} <= updated
 
+    # The kept counts are those of the whole merged backlog, and give its cut-off.
+    cases = backlog.merged_cases(spark, small)
+    cases = intake.upsert_backlog(cases, intake_jobs.completed_intake(spark, small, cases)).checkpoint()
+    kept = spark.read.parquet(f"{folder}/gap_counts/version=2")
+    assert sorted(kept.collect()) == sorted(scoring.gap_counts(cases).collect())
+    assert scoring.stale_threshold_from_counts(kept).first() == scoring.stale_threshold(cases).first()
+
+
+def test_counts_of_no_cases_have_no_cut_off(spark):
+    none = spark.createDataFrame([(None,)], "last_hearing_gap long")
+    some = spark.createDataFrame([(3,), (3,), (9,), (None,)], "last_hearing_gap long")
+    assert scoring.stale_threshold_from_counts(scoring.gap_counts(none)).first()[0] is None
+    assert scoring.changed_gap_counts(scoring.gap_counts(some), some, none).isEmpty()
+    assert sorted(scoring.changed_gap_counts(scoring.gap_counts(some), some.where("last_hearing_gap = 9"), some).collect()) == [(3, 4), (9, 1)]
+
 
 def test_late_records_are_scored_once_and_compared_with_the_backlog(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.01")
