@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketlens.operators import evaluation, intake, ml, reports, scoring
+from docketlens.operators import queue as queue_ops
 from docketlens.plans import backlog, intake_jobs, triage
 from docketlens.sources.sinks import read_csv, table_versions
 from docketlens.sources.tables import read_table
@@ -122,6 +123,9 @@ def test_appended_cases_are_ranked_predicted_and_written(spark, small):
     # The rules are those of the queue that ranks backlog and intake without models.
     expected = intake_jobs.combined_queue(spark, small).select("case_id", "priority_score", "recommended_track", "flag_reason")
     assert Counter((r.case_id, r.priority_score, r.recommended_track, r.flag_reason) for r in queue) == Counter(map(tuple, expected.collect()))
+    shown = triage.queue_view(spark, small, folder)
+    assert shown.schema["priority_score"].dataType.simpleString() == "double" and "predicted_urgency" in shown.columns
+    assert Counter(map(tuple, shown.collect())) == Counter(map(tuple, queue_ops.queue_view(result.queue, "queue").collect()))
     table = read_csv(spark, f"{folder}/synthetic_demo_cases").collect()
     assert {int(r.recommended_hearing_order) for r in table} == {r.recommended_hearing_order for r in queue if r.synthetic_demo_case}
     means = defaultdict(list)
