@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketlens.functions.text import strip_ws
 from docketlens.operators.ranking import average_ranks, require_checkpoint_dir
 
 
@@ -134,6 +135,44 @@ def rank_agreement(scored: DataFrame, reviews: DataFrame, score: str = "priority
         "pairs", F.when((F.col("_a") > 0) & (F.col("_b") > 0), F.col("_c") / (F.sqrt("_a") * F.sqrt("_b"))).alias("spearman"))
 
 
+def label_benchmark(df: DataFrame, expert: str, sources: dict[str, str], classes: Sequence[str]) -> DataFrame:
+    """How well each source's labels match the expert's, class by class: counts, precision and recall.
+
+    ``sources`` maps a source's name to its column. Every source and class has a row, also without any
+    case; a zero divisor gives 0. All counts come from one pass with partial aggregates.
+    """
+    def tally(source: str, name: str) -> Column:
+        truth, given = F.col(expert) == name, F.col(sources[source]) == name
+        return F.struct(
+            F.lit(source).alias("source"), F.lit(name).alias("class_name"), F.count_if(truth).alias("expert_cases"),
+            F.count_if(given).alias("labelled_cases"), F.count_if(truth & given).alias("matches"))
+
+    counts = df.agg(F.array(*(tally(s, c) for s in sources for c in classes)).alias("t")).select(F.explode("t").alias("t")).select("t.*")
+    return counts.withColumns({
+        "precision": _ratio(F.col("matches"), F.col("labelled_cases")), "recall": _ratio(F.col("matches"), F.col("expert_cases"))})
+
+
+def errors_by_group(df: DataFrame, dimensions: Sequence[str], label: str, pred: str, urgent: str = "High") -> DataFrame:
+    """Per class of each dimension: cases, urgent ones, those missed, false alarms, right predictions and the miss rate.
+
+    Classes are compared trimmed and lower-cased; NULL and '' are 'unknown'. ``miss_rate`` is NULL for a
+    class without urgent cases.
+    """
+    def group(dimension: str) -> Column:
+        name = F.coalesce(F.nullif(F.lower(strip_ws(F.col(dimension))), F.lit("")), F.lit("unknown"))
+        return F.struct(F.lit(dimension).alias("class_dimension"), name.alias("class_name"))
+
+    is_urgent, called = F.col(label) == urgent, F.col(pred) == urgent
+    grouped = df.select(label, pred, F.explode(F.array(*map(group, dimensions))).alias("g"))
+    return grouped.groupBy("g.class_dimension", "g.class_name").agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.count_if(is_urgent).alias("high_cases"),
+        F.count_if(is_urgent & ~called).alias("missed_high"),
+        F.count_if(called & ~is_urgent).alias("wrongly_high"),
+        F.count_if(F.col(label) == F.col(pred)).alias("correct_cases"),
+    ).withColumn("miss_rate", F.try_divide(F.col("missed_high").cast("double"), F.col("high_cases").cast("double")))
+
+
 def prediction_distribution(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Counts of each model's predicted class: ``columns`` maps model name to its column."""
     stacked = df.select(F.explode(F.array(*[

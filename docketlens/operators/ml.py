@@ -22,6 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -37,7 +38,7 @@ from docketlens.operators import evaluation
 from docketlens.operators.boosting import BoostSettings, train_boosted
 from docketlens.operators.hierarchy import ward_labels
 from docketlens.operators.kmeans import kmeans_centres, nearest_centre
-from docketlens.operators.ranking import global_positions
+from docketlens.operators.ranking import global_positions, require_checkpoint_dir
 from docketlens.schemas import CATEGORICAL_FEATURES, CLUSTER_FEATURES, NUMERIC_FEATURES
 
 SEED = 42
@@ -92,6 +93,18 @@ def stratified_folds(df: DataFrame, label: str, k: int = 5, seed: int = SEED, ou
     return _class_ranks(df, label, seed).withColumn(out, (F.col("_r") % k + 1).cast("int")).drop("_r")
 
 
+def grouped_folds(df: DataFrame, label: str, group: str, k: int = 5, seed: int = SEED, out: str = "fold") -> DataFrame:
+    """Add ``out`` in 1..k with all rows of a ``group`` in one fold.
+
+    Groups are dealt out in turn by class and, within it, by their number of rows, so folds have similar
+    sizes and class shares. A group whose rows differ in ``label`` counts as its first one by name.
+    """
+    groups = df.groupBy(group).agg(F.min(label).alias("_class"), F.count(F.lit(1)).alias("_rows"))
+    turn = [F.col("_class").asc(), F.col("_rows").desc(), F.xxhash64(F.lit(seed), F.col(group)).asc()]
+    dealt = global_positions(groups, turn, "_pos").select(group, (F.col("_pos") % k + 1).cast("int").alias(out))
+    return df.join(dealt, group)
+
+
 def balanced_weights(df: DataFrame, label: str) -> DataFrame:
     """Per class present: ``rows`` and ``weight`` = N / (K * rows)."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
@@ -215,6 +228,21 @@ def predict(model: PipelineModel, df: DataFrame, keep: Sequence[str] | None = No
     return scored.select(*cols, out)
 
 
+def predict_unseen(folded: DataFrame, label: str, out: str, settings: ForestSettings = ForestSettings(),
+                   fold: str = "fold") -> DataFrame:
+    """Add ``out``: each row's label by a balanced forest trained on the other folds only.
+
+    Features are fitted on those folds too. A fitted forest is large, so each fold's predictions are
+    stored before the next forest is trained. ``folded`` is read once per fold and should be stored.
+    """
+    parts = []
+    for (held_out,) in sorted(folded.select(fold).distinct().collect()):
+        seen = with_balanced_weights(folded.where(F.col(fold) != held_out), label)
+        rows = predict(train_forest(seen, label, out, settings), folded.where(F.col(fold) == held_out))
+        parts.append(require_checkpoint_dir(rows).checkpoint(eager=True))
+    return reduce(DataFrame.unionByName, parts, folded.withColumn(out, F.lit(None).cast("string")).limit(0))
+
+
 def class_probabilities(model: PipelineModel, df: DataFrame, key: str = "case_id", out: str = "urgency") -> DataFrame:
     """One row per input row and class: probability, percent (2 places) and rank (1 = most likely).
 

@@ -225,12 +225,15 @@ def score_cases(cases: DataFrame, lookup: DataFrame | None, threshold: DataFrame
     return scored.select(*base_cols, *extra, *STATUTORY_COLUMNS, *RISK_COLUMNS, *SCORE_COLUMNS)
 
 
+def urgency_label(score: Column, policy: ScoringPolicy = DEFAULT_POLICY) -> Column:
+    """High, Medium or Low by the lower limits of the policy."""
+    return F.when(score >= policy.urgency_high_min, "High").when(score >= policy.urgency_medium_min, "Medium").otherwise("Low")
+
+
 def urgency_labels(scored: DataFrame, policy: ScoringPolicy = DEFAULT_POLICY) -> DataFrame:
     """Training target ``urgency_label`` from the score and ``nlp_urgency_label`` from the text label."""
-    s = F.col("priority_score")
     nlp = F.lower(F.col("urgency_nlp"))
     return scored.withColumns({
-        "urgency_label": F.when(s >= policy.urgency_high_min, "High")
-        .when(s >= policy.urgency_medium_min, "Medium").otherwise("Low"),
+        "urgency_label": urgency_label(F.col("priority_score"), policy),
         "nlp_urgency_label": F.when(nlp == "low", "Low").when(nlp == "high", "High").otherwise("Medium"),
     })

@@ -21,3 +21,25 @@ spear AS (SELECT count(*) AS pairs,
        THEN covar_pop(rs, rr) / (stddev_pop(rs) * stddev_pop(rr)) END AS spearman FROM rank_pairs)"""
 
 RANK_AGREEMENT_SQL = BASE + RANK_AGREEMENT_CTE + "\nSELECT pairs, spearman FROM spear"
+
+LABEL_BENCHMARK_SQL = BASE + """,
+experts AS (
+  SELECT case_id, arg_max(review_score, (reviewed_at, review_id)) AS score FROM judicial_reviews
+  WHERE review_score IS NOT NULL AND NOT isnan(review_score) GROUP BY case_id
+),
+labels AS (
+  SELECT CASE WHEN e.score >= 85 THEN 'High' WHEN e.score >= 65 THEN 'Medium' ELSE 'Low' END AS expert,
+    CASE WHEN s.priority_score >= 85 THEN 'High' WHEN s.priority_score >= 65 THEN 'Medium' ELSE 'Low' END AS rule,
+    CASE lower(s.urgency_nlp) WHEN 'high' THEN 'High' WHEN 'low' THEN 'Low' ELSE 'Medium' END AS nlp
+  FROM scored_out s JOIN experts e ON e.case_id = s.case_id
+),
+given AS (SELECT 'rule' AS source, expert, rule AS label FROM labels UNION ALL SELECT 'nlp', expert, nlp FROM labels),
+classes AS (SELECT * FROM (VALUES ('rule'), ('nlp')) s(source), (VALUES ('High'), ('Medium'), ('Low')) c(class_name)),
+counts AS (
+  SELECT c.source, c.class_name, count(*) FILTER (WHERE g.expert = c.class_name) AS expert_cases,
+    count(*) FILTER (WHERE g.label = c.class_name) AS labelled_cases,
+    count(*) FILTER (WHERE g.expert = c.class_name AND g.label = c.class_name) AS matches
+  FROM classes c LEFT JOIN given g ON g.source = c.source GROUP BY ALL
+)
+SELECT *, coalesce(matches / nullif(labelled_cases, 0), 0.0)::DOUBLE AS precision,
+  coalesce(matches / nullif(expert_cases, 0), 0.0)::DOUBLE AS recall FROM counts"""

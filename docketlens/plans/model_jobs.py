@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlens.operators import boosting, ml
+from docketlens.operators import boosting, evaluation, ml
 from docketlens.operators.boosting import BoostedClassifiers, BoostSettings
 from docketlens.operators.clusters import label_clusters
 from docketlens.operators.scoring import urgency_labels
@@ -22,14 +22,15 @@ from docketlens.sources.sinks import shared_output_dir
 
 FOREST = ml.ForestSettings()
 KMEANS_RESTARTS = 20
+AUDIT_DIMENSIONS = ("legal_status", "offense_type", "case_type", "gender")
 MODEL_COLUMNS = list(dict.fromkeys(
     ["case_id", *NUMERIC_FEATURES, *CATEGORICAL_FEATURES, *CLUSTER_FEATURES, "recommended_track", "urgency_label"]))
 
 
-def labelled_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Key, model inputs and labels of every scored case, checkpointed for repeated model passes."""
+def labelled_cases(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
+    """Key, model inputs, labels and ``extra`` columns of every scored case, checkpointed for repeated model passes."""
     checkpoint_dir(spark)
-    return urgency_labels(scored_cases(spark, tables_dir)).select(*MODEL_COLUMNS).checkpoint(eager=True)
+    return urgency_labels(scored_cases(spark, tables_dir)).select(*MODEL_COLUMNS, *extra).checkpoint(eager=True)
 
 
 def split_for(df: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
@@ -131,6 +132,17 @@ def cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ml.cross_validate(train, "urgency_label")
 
 
+def fairness_audit(spark: SparkSession, tables_dir: str, settings: ml.ForestSettings = FOREST) -> DataFrame:
+    """Whether the urgency forest misses urgent cases more often in some groups of cases.
+
+    Five forests judge the backlog, each the fold of cases that it was not trained on.
+    """
+    cases = labelled_cases(spark, tables_dir, "case_type", "gender")
+    folded = ml.grouped_folds(cases, "urgency_label", "case_id").checkpoint(eager=True)
+    judged = ml.predict_unseen(folded, "urgency_label", "predicted_urgency", settings)
+    return evaluation.errors_by_group(judged, AUDIT_DIMENSIONS, "urgency_label", "predicted_urgency")
+
+
 def case_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both forest predictions for every scored case, training rows included."""
     cases = labelled_cases(spark, tables_dir)
