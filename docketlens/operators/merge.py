@@ -17,14 +17,17 @@ def merge_case_sources(core: DataFrame, detention: DataFrame, temporal: DataFram
     inner join does. All joins share the ``case_id`` hash partitioning, so each facet is
     shuffled once and the chain runs without re-shuffling the growing side. The NLP summary
     becomes ``summary_nlp``; provenance columns are added; text NULLs read as ''.
+
+    The joins are asked to sort and merge. Where a job needs few columns, the planner takes a
+    facet of millions of cases for small, by its compressed size, and would broadcast it.
     """
     if "summary" in nlp.columns:
         nlp = nlp.withColumnRenamed("summary", "summary_nlp")
     merged = (
-        core.join(detention, "case_id", "inner")
-        .join(temporal, "case_id", "inner")
-        .join(demographics, "case_id", "inner")
-        .join(nlp, "case_id", "inner")
+        core.join(detention.hint("merge"), "case_id", "inner")
+        .join(temporal.hint("merge"), "case_id", "inner")
+        .join(demographics.hint("merge"), "case_id", "inner")
+        .join(nlp.hint("merge"), "case_id", "inner")
     )
     merged = merged.withColumns({
         "synthetic_demo_case": F.lit(False),
