@@ -57,12 +57,14 @@ def complete_intake(intake: DataFrame, backlog: DataFrame, defaults: dict[str, o
     """Complete intake records to ``intake_id`` plus the 30-column case record.
 
     Supplied non-NULL values win. A missing ``case_id`` becomes the backlog's next id plus the
-    0-based rank of the record's ``intake_id`` among id-less records.
+    0-based rank of the record's ``intake_id`` among id-less records. That next id is one number, kept
+    at once, so that later reads of the completed records don't merge the backlog again.
     """
     completed = fill_intake(distinct_intake(intake), defaults)
     missing = completed.filter(F.col("case_id").isNull())
     numbered = global_positions(missing, [F.col("intake_id").asc()], "_rank")
-    assigned = numbered.crossJoin(F.broadcast(next_case_id(backlog))).withColumn(
+    next_id = next_case_id(backlog).checkpoint(eager=True)
+    assigned = numbered.crossJoin(F.broadcast(next_id)).withColumn(
         "case_id", F.col("next_case_id") + F.col("_rank") - F.lit(1)
     ).drop("_rank", "next_case_id")
     return completed.filter(F.col("case_id").isNotNull()).unionByName(assigned)

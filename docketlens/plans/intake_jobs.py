@@ -55,6 +55,11 @@ def scored_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_candidates(candidates, backlog, statute_lookup(spark, tables_dir))
 
 
+def section_lists(spark: SparkSession, tables_dir: str, candidates: DataFrame) -> DataFrame:
+    """The section lists of the core table and of ``candidates``: all that backlog and intake can hold, without merging the facets."""
+    return read_table(spark, tables_dir, "core_cases").select("ipc_section").unionByName(candidates.select("ipc_section"))
+
+
 def combined_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Backlog plus intake records appended as extra cases, scored and ranked together."""
     backlog = merged_cases(spark, tables_dir)
@@ -131,7 +136,7 @@ def nightly_queue_refresh(spark: SparkSession, tables_dir: str, output_dir: str
     the new queue comes from the counts before and the rows that intake replaced or added.
     """
     def queue(cases: DataFrame, counts: DataFrame) -> DataFrame:
-        scored = score_cases(cases, statute_lookup(spark, tables_dir), stale_threshold_from_counts(counts))
+        scored = score_cases(cases, statute_lookup(spark, tables_dir), stale_threshold_from_counts(counts), section_lists=lists)
         return hearing_order(scored.select("case_id", "priority_score", "priority_bucket", "detention_ratio_calc", "days_pending"))
 
     def places(ranked: DataFrame, when: str) -> DataFrame:
@@ -142,12 +147,14 @@ def nightly_queue_refresh(spark: SparkSession, tables_dir: str, output_dir: str
 
     base = output_dir or shared_output_dir(spark, "hearing_queue")
     backlog = merged_cases(spark, tables_dir)
+    candidates = completed_intake(spark, tables_dir, backlog)
+    lists = section_lists(spark, tables_dir, candidates)
     counts = gap_counts(backlog).checkpoint(eager=True)
     before = queue(backlog, counts)
     if not table_versions(spark, base):
         write_table_version(before, base)
         write_table_version(counts, f"{base}/gap_counts")
-    upserted = intake_ops.upsert_backlog(backlog, completed_intake(spark, tables_dir, backlog))
+    upserted = intake_ops.upsert_backlog(backlog, candidates)
     added = upserted.where("last_intake_id is not null").select("case_id", "last_hearing_gap").checkpoint(eager=True)
     gone = backlog.select("case_id", "last_hearing_gap").join(added, "case_id", "left_semi")
     counts = spark.read.parquet(write_table_version(changed_gap_counts(counts, gone, added), f"{base}/gap_counts"))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from docketlens.operators import evaluation, intake, ml, reports, scoring
 from docketlens.operators import queue as queue_ops
 from docketlens.plans import backlog, intake_jobs, triage
+from docketlens.schemas import CASE_INTAKE
 from docketlens.sources.sinks import read_csv, table_versions
-from docketlens.sources.tables import read_table
+from docketlens.sources.tables import conform, read_table
 
 ROOT = os.path.abspath(os.path.join(os.path.dirname(__file__), ".."))
 
@@ -88,6 +89,15 @@ def test_refreshed_queue_keeps_the_one_before(spark, small):
     assert scoring.stale_threshold_from_counts(kept).first() == scoring.stale_threshold(cases).first()
 
 
+def test_completed_intake_does_not_read_the_backlog_again(spark):
+    folder = tempfile.mkdtemp(prefix="backlog-", dir="/tmp")
+    spark.createDataFrame([(7,), (5,)], "case_id long").write.parquet(f"{folder}/cases")
+    records = conform(spark.createDataFrame([(1, None), (2, 3), (4, None)], "intake_id long, case_id long"), CASE_INTAKE)
+    completed = intake.complete_intake(records, spark.read.parquet(f"{folder}/cases"))
+    assert {r.intake_id: r.case_id for r in completed.collect()} == {1: 8, 2: 3, 4: 9}
+    assert completed.inputFiles() == []
+
+
 def test_counts_of_no_cases_have_no_cut_off(spark):
     none = spark.createDataFrame([(None,)], "last_hearing_gap long")
     some = spark.createDataFrame([(3,), (3,), (9,), (None,)], "last_hearing_gap long")
