@@ -65,7 +65,8 @@ def combined_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     backlog = merged_cases(spark, tables_dir)
     extra = completed_intake(spark, tables_dir, backlog)
     combined = intake_ops.append_cases(backlog, extra)
-    return hearing_order(score_cases(combined, statute_lookup(spark, tables_dir)))
+    lists = section_lists(spark, tables_dir, extra)
+    return hearing_order(score_cases(combined, statute_lookup(spark, tables_dir), section_lists=lists))
 
 
 # ---- registered jobs -------------------------------------------------------------------

@@ -98,6 +98,20 @@ def test_completed_intake_does_not_read_the_backlog_again(spark):
     assert completed.inputFiles() == []
 
 
+def test_combined_queue_takes_section_lists_from_the_sources(spark, small, monkeypatch):
+    given = {}
+
+    def score(cases, lookup, **options):
+        given.update(options, cases=cases)
+        return scoring.score_cases(cases, lookup, **options)
+
+    monkeypatch.setattr(intake_jobs, "score_cases", score)
+    intake_jobs.combined_queue(spark, small)
+    lists = given["section_lists"]
+    assert {os.path.basename(f) for f in lists.inputFiles()} == {"core_cases.parquet", "case_intake.parquet"}
+    assert given["cases"].select("ipc_section").subtract(lists.fillna("")).isEmpty()
+
+
 def test_counts_of_no_cases_have_no_cut_off(spark):
     none = spark.createDataFrame([(None,)], "last_hearing_gap long")
     some = spark.createDataFrame([(3,), (3,), (9,), (None,)], "last_hearing_gap long")
